@@ -71,9 +71,9 @@ SELECT c.run_id, c.dataset, c.ingested_at,
        c.ids AS dimensions, c.sizes,
        aggregate(c.sizes, CAST(1 AS BIGINT), (a, x) -> a * x) AS cells,
        n.values_present,
-       CASE WHEN c.status_raw IS NULL THEN 0
+       CAST(CASE WHEN c.status_raw IS NULL THEN 0
             WHEN ltrim(c.status_raw) LIKE '[%' THEN size(filter(from_json(c.status_raw, 'array<string>'), x -> x IS NOT NULL))
-            ELSE size(json_object_keys(c.status_raw)) END AS flags
+            ELSE size(json_object_keys(c.status_raw)) END AS BIGINT) AS flags
 FROM cubes c JOIN counts n ON c.run_id = n.run_id AND c.dataset = n.dataset
 JOIN {{cubes}} p ON c.run_id = p.run_id AND c.dataset = p.dataset
 """
