@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from envlake.functions import seeds
 from envlake.operators.common import in_range
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+def _one_hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def run_summary(hourly: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def late_arrivals(hourly: DataFrame, days: int = 15) -> DataFrame:
     first = (hourly.groupBy("sensor_id", "hour_utc")
              .agg(F.min(F.struct("ingested_at", "run_id")).alias("f"))
              .select("sensor_id", "hour_utc", "f.ingested_at", "f.run_id"))
-    end = F.col("hour_utc") + HOUR
+    end = F.col("hour_utc") + _one_hour()
     delay_us = F.unix_micros("ingested_at") - F.unix_micros(end)
     late = first.where(delay_us > F.lit(days * 86_400_000_000))
     return late.groupBy("run_id").agg(
