@@ -18,15 +18,18 @@ from envlake.sources.tables import Tables
 
 class AirChain:
     def __init__(self, spark: SparkSession, data_dir: str, date_from: dt.datetime = seeds.DATE_FROM,
-                 date_to: dt.datetime = seeds.DATE_TO):
+                 date_to: dt.datetime = seeds.DATE_TO, hourly: DataFrame | None = None):
+        """``hourly`` replaces the raw records, e.g. by the silver table (one row per sensor-hour,
+        which gives the same coverage in hours and the same chosen series)."""
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.date_from = date_from
         self.date_to = date_to
+        self._hourly = hourly
 
     @property
     def hourly(self) -> DataFrame:
-        return self.tables.hourly_records
+        return self.tables.hourly_records if self._hourly is None else self._hourly
 
     @cached_property
     def selected(self) -> DataFrame:
