@@ -30,11 +30,16 @@ def normalize_text(text: str | None) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def place_norm(labels: pd.Series) -> pd.Series:
+def _place_norm(labels: pd.Series) -> pd.Series:
     """Vectorized ``normalize_text`` over a batch of labels."""
     return labels.map(lambda v: normalize_text(None if v is None or v is pd.NA else v))
 
 
+# Marked nondeterministic only so that the optimizer never pushes a filter on the key below the
+# distinct of labels, which would run the Python function on every row instead of once per label.
+place_norm = _place_norm.asNondeterministic()
+
+
 def slug(norm: Column) -> Column:
     """Folder slug of a match key: each space becomes a hyphen."""
     return F.replace(norm, F.lit(" "), F.lit("-"))

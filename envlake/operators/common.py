@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None) -> DataFrame:
     """Hint a broadcast join only when the side is proven small.
 
-    The check counts at most ``max_rows + 1`` rows. A larger side keeps a shuffle join, and
-    adaptive execution may still turn it into a broadcast at run time from measured sizes.
+    ``bound`` is a known upper bound on the side's rows (e.g. pollutants times selected cities);
+    without one, the check counts at most ``max_rows + 1`` rows. A larger side keeps a shuffle
+    join, and adaptive execution may still turn it into a broadcast from measured sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    n = bound if bound is not None else df.limit(max_rows + 1).count()
+    if n <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -41,7 +41,7 @@ def candidate_records(hourly: DataFrame, candidates: DataFrame, date_from: dt.da
                       date_to: dt.datetime) -> DataFrame:
     """Hourly rows of candidate sensors in range: a range filter pushed to the scan plus a
     semi-join on the candidates' ids."""
-    ids = candidates.select("sensor_id").distinct()
+    ids = broadcast_if_small(candidates.select("sensor_id").distinct())
     return hourly.where(in_range("hour_utc", date_from, date_to)).join(ids, "sensor_id", "left_semi")
 
 
@@ -141,13 +141,14 @@ def station_inventory(selected: DataFrame, matches: DataFrame, candidates: DataF
 
 
 def chosen_measurements(winners: DataFrame, hourly: DataFrame, date_from: dt.datetime = seeds.DATE_FROM,
-                        date_to: dt.datetime = seeds.DATE_TO) -> DataFrame:
+                        date_to: dt.datetime = seeds.DATE_TO, bound: int | None = None) -> DataFrame:
     """The silver rows of each winning sensor in range, tagged with its city and pollutant.
 
-    Winners hold at most one row per selected city and pollutant, a seed-bounded side, so they
-    are broadcast; the records are reduced to winners before the per-hour deduplication.
+    Winners hold at most one row per selected city and pollutant (``bound``, when known, saves
+    counting them), so they are broadcast; the records are reduced to winners before the per-hour
+    deduplication.
     """
-    tags = broadcast_if_small(winners.select("sensor_id", "iso2", "city", "pollutant"))
+    tags = broadcast_if_small(winners.select("sensor_id", "iso2", "city", "pollutant"), bound=bound)
     ids = tags.select("sensor_id").distinct()
     rows = hourly.where(in_range("hour_utc", date_from, date_to)).join(ids, "sensor_id", "left_semi")
     return (

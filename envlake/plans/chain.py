@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envlake.functions import seeds
 from envlake.operators import places, sensors
+from envlake.session import ensure_checkpoint_dir
 from envlake.sources.tables import Tables
 
 
@@ -41,7 +42,10 @@ class AirChain:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return places.match_cities(self.tables.stations, self.selected, self.keys)
+        """Station matches, materialized once in the shared checkpoint folder: a small
+        dimension-side table that several branches of a plan reuse."""
+        ensure_checkpoint_dir(self.spark)
+        return places.match_cities(self.tables.stations, self.selected, self.keys).checkpoint()
 
     @cached_property
     def city_sensor_rows(self) -> DataFrame:
@@ -49,7 +53,13 @@ class AirChain:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return sensors.filter_pollutant_sensors(self.city_sensor_rows)
+        """Candidate sensors per selected city and pollutant, materialized like the matches."""
+        return sensors.filter_pollutant_sensors(self.city_sensor_rows).checkpoint()
+
+    @cached_property
+    def winner_bound(self) -> int:
+        """Upper bound on winner rows: one per (city, pollutant) with a candidate."""
+        return self.candidates.select("city_id", "pollutant").distinct().count()
 
     @cached_property
     def coverage_hours(self) -> DataFrame:
@@ -71,8 +81,10 @@ class AirChain:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return sensors.chosen_measurements(self.winners, self.hourly, self.date_from, self.date_to)
+        return sensors.chosen_measurements(self.winners, self.hourly, self.date_from, self.date_to,
+                                           bound=self.winner_bound)
 
     @cached_property
     def chosen_first_record(self) -> DataFrame:
-        return sensors.chosen_measurements(self.winners_first_record, self.hourly, self.date_from, self.date_to)
+        return sensors.chosen_measurements(self.winners_first_record, self.hourly, self.date_from, self.date_to,
+                                           bound=self.winner_bound)
