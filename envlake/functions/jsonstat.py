@@ -30,7 +30,7 @@ SELECT run_id, dataset, ingested_at, v, h.id AS ids, h.size AS sizes, h.status A
             ELSE map_from_entries(transform(map_entries(from_json(h.dimension[d].category.index, 'map<string,int>')),
                                             e -> struct(e.value, e.key)))
        END) AS codes
-FROM (SELECT run_id, dataset, ingested_at, parse_json(payload) AS v, from_json(payload, '{_HEAD_SCHEMA}') AS h
+FROM (SELECT run_id, dataset, ingested_at, try_parse_json(payload) AS v, from_json(payload, '{_HEAD_SCHEMA}') AS h
       FROM {{cubes}})
 """
 

@@ -146,7 +146,7 @@ current AS (SELECT e.* FROM eurostat_cubes e JOIN latest l ON e.dataset = l.data
 
 EUROSTAT_INGEST_RUN_SQL = _EUROSTAT_CURRENT + """
 SELECT 'local' AS run_id, dataset, CAST(octet_length(encode(payload)) AS BIGINT) AS payload_bytes,
-       coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS valid_json
+       CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS valid_json
 FROM current
 """
 

@@ -80,16 +80,17 @@ ec AS (
   FROM e
 ),
 c AS (
-  SELECT *, coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS ok FROM eurostat_cubes
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS ok FROM eurostat_cubes
 ),
 cu AS (
   SELECT 'eurostat_cubes' AS source_table, concat_ws('|', run_id, dataset) AS row_ref,
          list_sort(list_filter([
            CASE WHEN NOT ok THEN 'invalid_json' END,
-           CASE WHEN ok AND (json_array_length(payload, '$.id') IS DISTINCT FROM json_array_length(payload, '$.size')
+           CASE WHEN NOT ok THEN NULL
+                WHEN json_array_length(payload, '$.id') IS DISTINCT FROM json_array_length(payload, '$.size')
                 OR json_array_length(payload, '$.id') IS NULL
                 OR len(list_filter(CAST(json_extract(payload, '$.id') AS VARCHAR[]),
-                       lambda d: json_extract(payload, '$.dimension."' || d || '".category.index') IS NULL)) > 0)
+                       lambda d: json_extract(payload, '$.dimension."' || d || '".category.index') IS NULL)) > 0
                 THEN 'bad_shape' END], lambda x: x IS NOT NULL)) AS reasons
   FROM c
 )
