@@ -86,16 +86,21 @@ def late_arrivals(hourly: DataFrame, days: int = 15) -> DataFrame:
 
 def value_revisions(hourly: DataFrame) -> DataFrame:
     """Sensor-hours whose considered values (not null, not NaN) differ across deliveries, with
-    the first and the last delivered value and the number of runs that delivered the hour."""
+    the first and the last delivered value and the number of runs that delivered the hour.
+
+    Two aggregates, per (sensor, hour, run) and then per (sensor, hour): the first folds repeated
+    pages of a run before any shuffle, the second counts runs as rows, so no distinct count (and
+    no row expansion) is needed; "at least two distinct values" is tested as min < max.
+    """
     considered = F.col("value").isNotNull() & ~F.isnan("value")
-    keyed = F.struct("ingested_at", "run_id", "record_ord", "value")
-    per = hourly.groupBy("sensor_id", "hour_utc").agg(
-        F.count_distinct(F.when(considered, F.col("value"))).alias("n_values"),
-        F.count_distinct("run_id").alias("runs"),
-        F.min(F.when(considered, keyed)).alias("first"),
-        F.max(F.when(considered, keyed)).alias("last"),
-    )
-    return (per.where(F.col("n_values") >= 2)
+    keyed = F.when(considered, F.struct("ingested_at", "run_id", "record_ord", "value"))
+    v = F.when(considered, F.col("value"))
+    per_run = hourly.groupBy("sensor_id", "hour_utc", "run_id").agg(
+        F.min(v).alias("lo"), F.max(v).alias("hi"), F.min(keyed).alias("first"), F.max(keyed).alias("last"))
+    per = per_run.groupBy("sensor_id", "hour_utc").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.count("*").alias("runs"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    return (per.where(F.col("lo") < F.col("hi"))
             .select("sensor_id", "hour_utc", "runs", F.col("first.value").alias("first_value"),
                     F.col("last.value").alias("last_value")))
 
