@@ -35,9 +35,16 @@ def _place_norm(labels: pd.Series) -> pd.Series:
     return labels.map(lambda v: normalize_text(None if v is None or v is pd.NA else v))
 
 
-# Marked nondeterministic only so that the optimizer never pushes a filter on the key below the
-# distinct of labels, which would run the Python function on every row instead of once per label.
-place_norm = _place_norm.asNondeterministic()
+# Marked nondeterministic only so that the optimizer never moves a filter on the key (inferred
+# from joins on it, such as key <> '' or key IS NOT NULL) below the distinct of labels, which
+# would run the Python function on every row instead of once per distinct label. The function
+# itself is deterministic; the mark only makes a lost shuffle of the small label side rerun whole.
+_place_norm_once = _place_norm.asNondeterministic()
+
+
+def place_norm(label: Column) -> Column:
+    """Match key of a label column; never null."""
+    return F.coalesce(_place_norm_once(label), F.lit(""))
 
 
 def slug(norm: Column) -> Column:
