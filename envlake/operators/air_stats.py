@@ -229,3 +229,43 @@ def hourly_gap_imputation(chosen: DataFrame, neighbours: DataFrame) -> DataFrame
         F.when(F.col("value").isNotNull(), "observed").when(nb_est.isNotNull(), "neighbours")
         .when(F.col("seasonal").isNotNull(), "seasonal").otherwise("diurnal").alias("method"),
     )
+
+
+def _pearson(x: str, y: str):
+    """(pairs, r) over rows where both are present; r null with fewer than two pairs or no spread."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
+    sx, sy = F.stddev_samp(xv), F.stddev_samp(yv)
+    r = F.when((F.count_if(both) >= 2) & (sx > 0) & (sy > 0), F.covar_samp(xv, yv) / (sx * sy))
+    return F.count_if(both), r
+
+
+def sensor_agreement(chosen: DataFrame, others: DataFrame) -> DataFrame:
+    """How the chosen sensor of each city and pollutant agrees with every other candidate:
+    common valid hours, Pearson r, and the mean difference (other minus chosen).
+
+    ``others`` holds silver rows (iso2, city, pollutant, sensor_id, hour_utc, value) of the
+    city's candidates; the chosen sensor's own rows are ignored. The join is on the hour, so each
+    chosen hour meets at most one row per other sensor.
+    """
+    win = valid_series(chosen).select(*SERIES, F.col("sensor_id").alias("chosen_sensor_id"), "hour_utc",
+                                      F.col("value").alias("chosen_value"))
+    oth = valid_series(others).select(*SERIES, F.col("sensor_id").alias("other_sensor_id"), "hour_utc",
+                                      F.col("value").alias("other_value"))
+    pairs = win.join(oth, [*SERIES, "hour_utc"]).where(F.col("other_sensor_id") != F.col("chosen_sensor_id"))
+    n, r = _pearson("chosen_value", "other_value")
+    return pairs.groupBy(*SERIES, "chosen_sensor_id", "other_sensor_id").agg(
+        n.alias("common_hours"), r.alias("r"),
+        F.avg(F.col("other_value") - F.col("chosen_value")).alias("mean_difference"))
+
+
+def pollutant_coupling(chosen: DataFrame) -> DataFrame:
+    """Per city and calendar month: hours where both pollutants' chosen series have a valid value,
+    and the Pearson correlation of PM2.5 with NO2 over them."""
+    v = valid_series(chosen)
+    pm = v.where(F.col("pollutant") == "pm25").select("iso2", "city", "hour_utc", F.col("value").alias("pm25"))
+    no2 = v.where(F.col("pollutant") == "no2").select("iso2", "city", "hour_utc", F.col("value").alias("no2"))
+    n, r = _pearson("pm25", "no2")
+    return (pm.join(no2, ["iso2", "city", "hour_utc"])
+            .groupBy("iso2", "city", F.trunc("hour_utc", "month").alias("month"))
+            .agg(n.alias("common_hours"), r.alias("r")))

@@ -75,3 +75,16 @@ def hourly_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     nb = silver_air_quality(candidate_records(c.hourly, c.candidates, c.date_from, c.date_to)).join(tags, "sensor_id")
     return air_stats.hourly_gap_imputation(c.chosen, nb.select("iso2", "city", "pollutant", "sensor_id",
                                                                "hour_utc", "value"))
+
+
+def sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of each city's chosen sensor with the other candidate sensors over common hours."""
+    c = AirChain(spark, data_dir)
+    tags = c.candidates.select("sensor_id", "iso2", "city", "pollutant")
+    others = silver_air_quality(candidate_records(c.hourly, c.candidates, c.date_from, c.date_to)).join(tags, "sensor_id")
+    return air_stats.sensor_agreement(c.chosen, others.select("iso2", "city", "pollutant", "sensor_id", "hour_utc", "value"))
+
+
+def pollutant_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly correlation of PM2.5 and NO2 per city over the hours both chosen series report."""
+    return air_stats.pollutant_coupling(AirChain(spark, data_dir).chosen)

@@ -6,7 +6,7 @@ compare them with exact computations instead.
 
 from __future__ import annotations
 
-from envlake.plans.air_sql import CHAIN
+from envlake.plans.air_sql import CHAIN, RANGE
 
 AIR_QUALITY_TRENDS_SQL = CHAIN + """
 , monthly AS (
@@ -88,3 +88,34 @@ SELECT iso2, city, pollutant, sensor_id, hour_utc + INTERVAL 1 HOUR AS gap_start
        CAST((epoch(next_hour) - epoch(hour_utc)) / 3600 - 1 AS BIGINT) AS hours
 FROM nxt WHERE next_hour IS NOT NULL AND (epoch(next_hour) - epoch(hour_utc)) / 3600 - 1 >= 6
 """
+
+SENSOR_AGREEMENT_SQL = CHAIN + f"""
+, others AS (
+  SELECT c.iso2, c.city, c.pollutant, s.sensor_id, s.hour_utc, s.value
+  FROM candidates c JOIN silver s ON c.sensor_id = s.sensor_id
+  WHERE {RANGE.format(col='s.hour_utc')} AND s.value IS NOT NULL AND NOT isnan(s.value) AND s.value >= 0
+),
+pairs AS (
+  SELECT v.iso2, v.city, v.pollutant, v.sensor_id AS chosen_sensor_id, o.sensor_id AS other_sensor_id,
+         v.value AS chosen_value, o.value AS other_value
+  FROM valid v JOIN others o ON v.iso2 = o.iso2 AND v.city = o.city AND v.pollutant = o.pollutant AND v.hour_utc = o.hour_utc
+  WHERE o.sensor_id <> v.sensor_id
+)
+SELECT iso2, city, pollutant, chosen_sensor_id, other_sensor_id, count(*) AS common_hours,
+       CASE WHEN count(*) >= 2 AND stddev_samp(chosen_value) > 0 AND stddev_samp(other_value) > 0
+            THEN covar_samp(chosen_value, other_value) / (stddev_samp(chosen_value) * stddev_samp(other_value)) END AS r,
+       avg(other_value - chosen_value) AS mean_difference
+FROM pairs GROUP BY 1, 2, 3, 4, 5
+"""
+
+POLLUTANT_COUPLING_SQL = CHAIN + """
+, pairs AS (
+  SELECT p.iso2, p.city, CAST(date_trunc('month', p.hour_utc) AS DATE) AS month, p.value AS pm25, n.value AS no2
+  FROM valid p JOIN valid n ON p.iso2 = n.iso2 AND p.city = n.city AND p.hour_utc = n.hour_utc
+  WHERE p.pollutant = 'pm25' AND n.pollutant = 'no2'
+)
+SELECT iso2, city, month, count(*) AS common_hours,
+       CASE WHEN count(*) >= 2 AND stddev_samp(pm25) > 0 AND stddev_samp(no2) > 0
+            THEN covar_samp(pm25, no2) / (stddev_samp(pm25) * stddev_samp(no2)) END AS r
+FROM pairs GROUP BY 1, 2, 3
+"""
