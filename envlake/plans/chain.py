@@ -71,13 +71,14 @@ class AirChain:
 
     @cached_property
     def winners(self) -> DataFrame:
-        """Winners by distinct hours observed (the analysis rule)."""
-        return sensors.pick_best_sensor(self.coverage_hours)
+        """Winners by distinct hours observed (the analysis rule); at most one row per city and
+        pollutant, materialized so that several actions of one job scan the records once."""
+        return sensors.pick_best_sensor(self.coverage_hours).checkpoint()
 
     @cached_property
     def winners_first_record(self) -> DataFrame:
-        """Winners by first-record observed count (the ingestion rule)."""
-        return sensors.pick_best_sensor(self.coverage_first_record)
+        """Winners by first-record observed count (the ingestion rule), materialized likewise."""
+        return sensors.pick_best_sensor(self.coverage_first_record).checkpoint()
 
     @cached_property
     def chosen(self) -> DataFrame:

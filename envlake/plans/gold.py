@@ -30,11 +30,14 @@ def build_gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     cells = silver_jobs.silver_eurostat(spark, data_dir)
     countries = Tables(spark, data_dir).countries
     chain = AirChain(spark, data_dir, hourly=air)
-    exposure = air_stats.country_year_exposure(chain.chosen)
+    # The chosen series feed two gold tables; they are bounded by cities x pollutants x hours of
+    # the range, so they are materialized once.
+    chosen = chain.chosen.checkpoint()
+    exposure = air_stats.country_year_exposure(chosen)
     emissions = statistics.emissions_trends(cells, countries)
     panel_df = panel.country_year_panel(exposure, who, ecdc, emissions, countries)
     return {
-        "air_quality_trends": air_stats.monthly_trends(chain.chosen),
+        "air_quality_trends": air_stats.monthly_trends(chosen),
         "health_trends": health.health_trends(who),
         "weekly_covid_trends": health.weekly_covid_trends(ecdc),
         "country_year_panel": panel_df,
