@@ -51,6 +51,9 @@ STATUS_OK = "OK: sensor {sensor_id}, records={records}"
 # Daily guideline levels for exceedance counts, in the units as landed.
 GUIDELINE_LEVELS = {"pm25": 15.0, "no2": 25.0}
 
+# Annual guideline levels (WHO 2021 air quality guidelines, annual means, in ug/m3).
+ANNUAL_GUIDELINE_LEVELS = {"pm25": 5.0, "no2": 10.0}
+
 # Sensor parameter ids the air-quality API lists.
 KNOWN_PARAMETER_IDS = [1, 2, 3, 4, 6, 7, 19, 98, 100]
 

@@ -269,3 +269,24 @@ def pollutant_coupling(chosen: DataFrame) -> DataFrame:
     return (pm.join(no2, ["iso2", "city", "hour_utc"])
             .groupBy("iso2", "city", F.trunc("hour_utc", "month").alias("month"))
             .agg(n.alias("common_hours"), r.alias("r")))
+
+
+def annual_guideline_compliance(chosen: DataFrame, levels: dict[str, float] | None = None) -> DataFrame:
+    """Per series and UTC year: annual mean of the valid hours, the share of the year's hours
+    they cover, the annual level and whether the mean is at or below it.
+
+    The comparison is exact and independent of summation order: a decimal sum of the values
+    against ``level * hours``.
+    """
+    levels = seeds.ANNUAL_GUIDELINE_LEVELS if levels is None else levels
+    level_map = F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(str(v)).cast("decimal(20,6)"))])
+    year = F.year("hour_utc")
+    annual = (valid_series(chosen).groupBy(*SERIES, year.alias("year"))
+              .agg(F.avg("value").alias("mean"), F.count("value").alias("hours"),
+                   F.sum(F.col("value").cast("decimal(38,6)")).alias("total")))
+    start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    year_hours = F.datediff(F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)), start) * 24
+    level = level_map[F.col("pollutant")]
+    return annual.where(level.isNotNull()).select(
+        *SERIES, "year", "mean", "hours", (F.col("hours") / year_hours).alias("data_capture"),
+        level.cast("double").alias("level"), (F.col("total") <= level * F.col("hours")).alias("meets_level"))

@@ -88,3 +88,8 @@ def sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollutant_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly correlation of PM2.5 and NO2 per city over the hours both chosen series report."""
     return air_stats.pollutant_coupling(AirChain(spark, data_dir).chosen)
+
+
+def annual_guideline_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual mean per city and pollutant against the annual guideline level, with data capture."""
+    return air_stats.annual_guideline_compliance(AirChain(spark, data_dir).chosen)

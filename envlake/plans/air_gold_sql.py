@@ -119,3 +119,16 @@ SELECT iso2, city, month, count(*) AS common_hours,
             THEN covar_samp(pm25, no2) / (stddev_samp(pm25) * stddev_samp(no2)) END AS r
 FROM pairs GROUP BY 1, 2, 3
 """
+
+ANNUAL_GUIDELINE_COMPLIANCE_SQL = CHAIN + """
+, annual AS (
+  SELECT iso2, city, pollutant, CAST(year(hour_utc) AS INTEGER) AS year, avg(value) AS mean, count(value) AS hours,
+         sum(CAST(value AS DECIMAL(38, 6))) AS total
+  FROM valid GROUP BY 1, 2, 3, 4
+)
+SELECT iso2, city, pollutant, year, mean, hours,
+       hours / (datediff('day', make_date(year, 1, 1), make_date(year + 1, 1, 1)) * 24) AS data_capture,
+       CASE pollutant WHEN 'pm25' THEN 5.0 WHEN 'no2' THEN 10.0 END AS level,
+       total <= CASE pollutant WHEN 'pm25' THEN 5.0 WHEN 'no2' THEN 10.0 END * hours AS meets_level
+FROM annual
+"""
