@@ -155,3 +155,23 @@ def chosen_measurements(winners: DataFrame, hourly: DataFrame, date_from: dt.dat
         silver_air_quality(rows).join(tags, "sensor_id")
         .select("iso2", "city", "pollutant", "sensor_id", "hour_utc", "value", "observed_count")
     )
+
+
+def station_provider_coverage(stations: DataFrame, sensor_rows: DataFrame,
+                              pollutants: dict[str, int] | None = None) -> DataFrame:
+    """Per country and provider: listed stations, the share that are reference-grade monitors,
+    and the sensors of each wanted pollutant on them (all listed stations, matched or not)."""
+    seed = pollutant_seed(stations.sparkSession, seeds.POLLUTANTS if pollutants is None else pollutants)
+    provider = F.coalesce("provider", F.lit("unknown")).alias("provider")
+    st = stations.select("location_id", "iso2", provider, F.coalesce("is_monitor", F.lit(False)).alias("is_monitor"))
+    per_station = st.groupBy("iso2", "provider").agg(
+        F.count("*").alias("stations"), F.avg(F.col("is_monitor").cast("double")).alias("monitor_share"))
+    sens = (sensor_rows.select("location_id", "sensor_id", F.col("parameter.id").alias("parameter_id"))
+            .join(F.broadcast(seed), "parameter_id").join(st, "location_id")
+            .groupBy("iso2", "provider")
+            .pivot("pollutant", list((seeds.POLLUTANTS if pollutants is None else pollutants).keys()))
+            .agg(F.count_distinct("sensor_id")))
+    names = list((seeds.POLLUTANTS if pollutants is None else pollutants).keys())
+    return per_station.join(sens, ["iso2", "provider"], "left").select(
+        "iso2", "provider", "stations", "monitor_share",
+        *[F.coalesce(F.col(p), F.lit(0)).cast("bigint").alias(f"{p}_sensors") for p in names])

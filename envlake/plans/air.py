@@ -94,3 +94,9 @@ def chosen_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly records of the study range, unchanged."""
     return silver.filter_date_range(Tables(spark, data_dir).hourly_records)
+
+
+def station_provider_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations, monitor-grade share and PM2.5/NO2 sensors per country and provider."""
+    t = Tables(spark, data_dir)
+    return sensors.station_provider_coverage(t.stations, t.sensors)

@@ -165,3 +165,22 @@ FILTER_DATE_RANGE_SQL = f"""
 SELECT sensor_id, hour_utc, value, observed_count, found, page, record_ord, run_id, ingested_at
 FROM hourly_records WHERE {RANGE.format(col='hour_utc')}
 """
+
+STATION_PROVIDER_COVERAGE_SQL = """
+WITH st AS (
+  SELECT location_id, iso2, coalesce(provider, 'unknown') AS provider, coalesce(is_monitor, false) AS is_monitor
+  FROM stations
+),
+per_station AS (
+  SELECT iso2, provider, count(*) AS stations, avg(CAST(is_monitor AS DOUBLE)) AS monitor_share FROM st GROUP BY 1, 2
+),
+sens AS (
+  SELECT st.iso2, st.provider,
+         count(DISTINCT s.sensor_id) FILTER (WHERE s.parameter.id = 2) AS pm25_sensors,
+         count(DISTINCT s.sensor_id) FILTER (WHERE s.parameter.id = 7) AS no2_sensors
+  FROM sensors s JOIN st ON s.location_id = st.location_id WHERE s.parameter.id IN (2, 7) GROUP BY 1, 2
+)
+SELECT p.iso2, p.provider, p.stations, p.monitor_share,
+       CAST(coalesce(s.pm25_sensors, 0) AS BIGINT) AS pm25_sensors, CAST(coalesce(s.no2_sensors, 0) AS BIGINT) AS no2_sensors
+FROM per_station p LEFT JOIN sens s ON p.iso2 = s.iso2 AND p.provider = s.provider
+"""
