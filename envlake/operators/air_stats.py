@@ -290,3 +290,26 @@ def annual_guideline_compliance(chosen: DataFrame, levels: dict[str, float] | No
     return annual.where(level.isNotNull()).select(
         *SERIES, "year", "mean", "hours", (F.col("hours") / year_hours).alias("data_capture"),
         level.cast("double").alias("level"), (F.col("total") <= level * F.col("hours")).alias("meets_level"))
+
+
+def exceedance_episodes(chosen: DataFrame, levels: dict[str, float] | None = None, min_hours: int = 18) -> DataFrame:
+    """Runs of consecutive valid days whose daily mean is above the pollutant's level, per series:
+    first and last day, days, and the peak daily mean.
+
+    Days are valid as in the exceedance counts (``min_hours`` valid hours); the test is the exact
+    decimal one. Runs are found by the gaps-and-islands rule (day number minus the row number
+    among exceeding days is constant within a run) over one series' days, a window bounded by the
+    days of the study range.
+    """
+    levels = seeds.GUIDELINE_LEVELS if levels is None else levels
+    level = F.create_map(*[x for k, v in levels.items() for x in (F.lit(k), F.lit(str(v)).cast("decimal(20,6)"))])
+    daily = (valid_series(chosen).groupBy(*SERIES, F.to_date("hour_utc").alias("day"))
+             .agg(F.avg("value").alias("mean"), F.count("value").alias("hours"),
+                  F.sum(F.col("value").cast("decimal(38,6)")).alias("total")))
+    hot = daily.where((F.col("hours") >= min_hours) & (F.col("total") > level[F.col("pollutant")] * F.col("hours")))
+    w = Window.partitionBy(*SERIES).orderBy("day")
+    keyed = hot.withColumn("run_key", F.unix_date("day") - F.row_number().over(w))
+    return (keyed.groupBy(*SERIES, "run_key")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"),
+                 F.max("mean").alias("peak_mean"))
+            .drop("run_key"))

@@ -93,3 +93,8 @@ def pollutant_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_guideline_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual mean per city and pollutant against the annual guideline level, with data capture."""
     return air_stats.annual_guideline_compliance(AirChain(spark, data_dir).chosen)
+
+
+def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days above the daily guideline level per city and pollutant."""
+    return air_stats.exceedance_episodes(AirChain(spark, data_dir).chosen)

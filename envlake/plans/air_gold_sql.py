@@ -132,3 +132,18 @@ SELECT iso2, city, pollutant, year, mean, hours,
        total <= CASE pollutant WHEN 'pm25' THEN 5.0 WHEN 'no2' THEN 10.0 END * hours AS meets_level
 FROM annual
 """
+
+EXCEEDANCE_EPISODES_SQL = CHAIN + """
+, daily AS (
+  SELECT iso2, city, pollutant, CAST(hour_utc AS DATE) AS day, avg(value) AS mean, count(value) AS hours,
+         sum(CAST(value AS DECIMAL(38, 6))) AS total
+  FROM valid GROUP BY 1, 2, 3, 4
+),
+hot AS (
+  SELECT *, (day - DATE '1970-01-01') - row_number() OVER (PARTITION BY iso2, city, pollutant ORDER BY day) AS run_key
+  FROM daily
+  WHERE hours >= 18 AND total > CASE pollutant WHEN 'pm25' THEN 15.0 WHEN 'no2' THEN 25.0 END * hours
+)
+SELECT iso2, city, pollutant, min(day) AS first_day, max(day) AS last_day, count(*) AS days, max(mean) AS peak_mean
+FROM hot GROUP BY iso2, city, pollutant, run_key
+"""
