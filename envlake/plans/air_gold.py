@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from envlake.operators import air_stats
 from envlake.operators.silver import silver_air_quality

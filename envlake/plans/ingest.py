@@ -238,7 +238,8 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_
         who_f = pool.submit(lambda: store_who(t, run_id, root).count())
         euro_f = pool.submit(lambda: store_eurostat(t, run_id, root).count())
         counts["who"], counts["eurostat"] = who_f.result(), euro_f.result()
-    counts["ecdc"] = store_ecdc(t, run_id, root).select("file_path").distinct().count() and 1
+    # The ECDC feed is stored as one snapshot of the run.
+    counts["ecdc"] = 1 if store_ecdc(t, run_id, root).limit(1).count() else 0
     for build in (silver_jobs.build_silver_air_quality, silver_jobs.silver_who, silver_jobs.silver_ecdc,
                   silver_jobs.silver_eurostat):
         build(spark, data_dir).count()
