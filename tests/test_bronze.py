@@ -49,3 +49,20 @@ def test_who_documents_keep_indicators_without_records(spark):
         SCHEMAS["who_records"])
     got = {r.dataset: len(r.records) for r in ingest.who_documents(who, countries, "run", ["AIR_10", "AIR_12", "MORT_500"]).collect()}
     assert got == {"AIR_10": 1, "AIR_12": 0, "MORT_500": 0}
+
+
+def test_air_quality_run_rerun_gives_the_same_output(spark, scratch_dir):
+    from tests.conftest import data_dir
+    d = data_dir("sf0.001")
+
+    def state():
+        pages = sorted(tuple(r) for r in bronze.read_hourly_pages(spark, scratch_dir, "rerun").collect())
+        manifests = sorted((r.iso2, r.city, tuple(sorted((k, tuple(v)) for k, v in r.chosen_sensors.items())))
+                           for r in bronze.read_manifests(spark, scratch_dir, "rerun").collect())
+        files = sorted(os.path.relpath(os.path.join(dp, f), scratch_dir).split("part-")[0]
+                       for dp, _, fs in os.walk(scratch_dir) for f in fs if f.startswith("part-"))
+        return pages, manifests, files
+    first_report = sorted(tuple(r) for r in ingest.openaq_run(spark, d, "rerun", scratch_dir).collect())
+    first = state()
+    second_report = sorted(tuple(r) for r in ingest.openaq_run(spark, d, "rerun", scratch_dir).collect())
+    assert first_report == second_report and state() == first and len(first[0]) > 0
