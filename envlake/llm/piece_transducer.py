@@ -14,6 +14,7 @@ weights) is the vocabulary's own segmentation. Arc weights are worked out when f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.llm import words as W
-from envlake.llm.pieces import SPACE, gather, has_safe_cuts, parts
+from envlake.llm.pieces import SPACE, gather, neighbours_in, parts, places_between
 
 #: Paths and arc weights that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 RUN_BYTES = 2 << 20
+RUN_PIECES = 1 << 18
 _NEVER = float("inf")
 
 
@@ -46,7 +48,7 @@ class PieceTransducer:
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
         self.unknown = source.unk_id()
         self.longest = max(map(len, self.ids), default=1)
-        self.safe = has_safe_cuts(list(self.ids))
+        self.joined = neighbours_in(list(self.ids))
         self.arcs: dict[str, bool] = {}
         self.paths: dict[str, bytes] = {}
 
@@ -66,7 +68,7 @@ class PieceTransducer:
 
     def _arc(self, last: str, piece: str) -> bool:
         """Whether `piece` may follow `last` ('' at the start) at a finite weight."""
-        if len(self.arcs) > 2 * REMEMBERED:
+        if len(self.arcs) > REMEMBERED:
             self.arcs.clear()
         found = self.arcs[f"{last}\0{piece}"] = self._merged(last + piece) == ([last, piece] if last else [piece])
         return found
@@ -103,25 +105,48 @@ class PieceTransducer:
         """A part's piece ids as 32-bit numbers."""
         found = self.paths.get(part)
         if found is None:
-            path = self.shortest_path(SPACE + part.replace(" ", SPACE))
+            path = self.shortest_path(part.replace(" ", SPACE))
             found = self.paths[part] = np.array([*chain.from_iterable(map(self._output, path))], np.int32).tobytes()
         return found
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The piece ids of each whole text; none for a null or empty text."""
-        out = [pa.array([], pa.list_(pa.int32()))]
+    @staticmethod
+    def normalised(texts: pa.Array) -> pa.Array:
+        """A space before each text, and every visible space as a plain one; null and empty texts stay empty."""
+        texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), SPACE, " ")
+        none = pa.scalar("", pa.large_string())
+        return pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(none, texts, pa.scalar(" ", pa.large_string())))
+
+    def runs(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Runs of texts of bounded size, each with its lists of piece ids."""
         for run in W.by_bytes(texts, RUN_BYTES):
-            distinct, codes, offsets = parts(run, self.safe)
+            raw, rows = W.text_bytes(self.normalised(run))
+            cuts = places_between(raw, self.joined)
+            distinct, codes, offsets = parts(raw, rows, cuts, cuts)
             if len(self.paths) > REMEMBERED:
                 self.paths = {}
             found = [self._path_ids(part) for part in distinct]
             bounds = np.cumsum([0, *map(len, found)]) // 4
             ids, ends = gather(np.frombuffer(b"".join(found), np.int32), bounds, codes)
-            out.append(pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids)))
-        return pa.concat_arrays(out)
+            yield run, pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The piece ids of each whole text; none for a null or empty text."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(ids for _, ids in self.runs(texts))])
+
+    def encode_checked(self, texts: pa.Array) -> pa.Array:
+        """Structs of each text's piece ids and whether they decode to the text (a null counts as empty)."""
+        lists, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+        for run, ids in self.runs(texts):
+            lists.append(ids)
+            same.append(pc.equal(self.decode(ids), pc.fill_null(run, "")))
+        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(same)], ["piece_ids", "restored"])
 
     def decode(self, rows: pa.Array) -> pa.Array:
         """The text behind each list of piece ids; null for null. Bytes that are no UTF-8 become replacement characters."""
+        runs = W.by_size(rows, pc.list_value_length(rows), RUN_PIECES)
+        return pa.concat_arrays([pa.array([], pa.string()), *map(self._decode, runs)])
+
+    def _decode(self, rows: pa.Array) -> pa.Array:
         ids = pc.fill_null(rows.flatten(), self.unknown).to_numpy(zero_copy_only=False)
         sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
         data, ends = gather(*self.spelling, ids)
@@ -142,13 +167,13 @@ def _transducer(model: bytes) -> PieceTransducer:
 
 
 def encoded(spark: SparkSession, model_path: str, text: str = "text") -> Column:
-    """Column: the piece ids of a text. The model file is read on the driver."""
+    """Column: a struct of a text's piece_ids and whether they decode to it. The model file is read on the driver."""
     with open(model_path, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())  # a vocabulary file
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<piece_ids: array<int>, restored: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _transducer(shared.value).encode(texts)
+        return _transducer(shared.value).encode_checked(texts)
 
     return encode(F.col(text))
 
@@ -171,7 +196,5 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     A null text has no pieces and counts as given back when decoding gives the empty text. A text that
     holds the visible space character comes back with plain spaces, so `restored` is false for it.
     """
-    spark = documents.sparkSession
-    ids = documents.select("doc_id", "text", encoded(spark, model_path).alias("piece_ids"))
-    return ids.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                      (decoded(spark, model_path) == F.coalesce("text", F.lit(""))).alias("restored"))
+    found = documents.select("doc_id", encoded(documents.sparkSession, model_path).alias("found"))
+    return found.select("doc_id", "found.piece_ids", F.size("found.piece_ids").alias("n_pieces"), "found.restored")

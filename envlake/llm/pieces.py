@@ -1,15 +1,12 @@
 """Texts cut where no SentencePiece piece can reach across, as numbered distinct parts.
 
-Spaces become part of the piece that follows them. If no piece of the vocabulary has a space behind another
-character, a single space between two other characters always starts a new piece. A part after such a cut
-gets its space back from the prefix that the tokenizer puts before every input, so the pieces of a text are
-the pieces of its parts.
+A piece never spans two neighbouring characters that no piece of the vocabulary has side by side, so the
+pieces of a text are the pieces of the parts between such places. Spaces become part of the piece behind them.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 from envlake.llm import words as W
 
@@ -17,33 +14,48 @@ SPACE = "▁"
 _MARK = list(SPACE.encode())
 
 
-def has_safe_cuts(pieces: list[str]) -> bool:
-    return not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+def neighbours_in(pieces: list[str]) -> np.ndarray:
+    """For every two byte values, whether some piece has them side by side; a visible space counts as a space."""
+    joined = np.zeros((256, 256), bool)
+    data = np.frombuffer("\0".join(piece.replace(SPACE, " ") for piece in pieces).encode(), np.uint8)
+    joined[data[:-1], data[1:]] = True
+    joined[0], joined[:, 0] = True, True
+    return joined
 
 
-def parts(texts: pa.Array, safe: bool = True) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct parts of a run of texts, the number of each part in order, and each text's first part.
+def places_between(raw: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Where a character starts that no piece has behind the character before it."""
+    pair = raw[:-1].astype(np.int32) * 256 + raw[1:]
+    return np.flatnonzero(~joined.ravel()[pair] & (raw[1:] & 0xC0 != 0x80)) + 1
 
-    Null and empty texts have no part. If the vocabulary has no `safe` cuts, every text is one part.
+
+def single_spaces(raw: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Single spaces between two other characters of a text.
+
+    A tokenizer that puts a space before every input gives the part behind such a space its space back.
+    """
+    if not len(raw):
+        return np.zeros(0, np.int64)
+    space = np.concatenate([raw == 32, np.zeros(1, bool)])
+    mark = np.zeros(len(raw) + 4, bool)  # where a visible space starts
+    mark[:max(len(raw) - 2, 0)] = (raw[:-2] == _MARK[0]) & (raw[1:-1] == _MARK[1]) & (raw[2:] == _MARK[2])
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[rows] = True
+    cuts = np.flatnonzero(space)
+    cuts = cuts[~(edge[cuts] | edge[cuts + 1])]
+    return cuts[~(space[cuts - 1] | space[cuts + 1] | mark[cuts + 1] | (mark[np.maximum(cuts - 3, 0)] & (cuts >= 3)))]
+
+
+def parts(raw: np.ndarray, rows: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct parts of texts cut at `ends` and `starts`, each part's number in order, and each text's first part.
+
+    Empty texts have no part.
     """
-    raw, rows = W.text_bytes(texts)
-    cuts = np.zeros(0, np.int64)
-    if safe and len(raw):
-        space = np.concatenate([raw == 32, np.zeros(1, bool)])
-        mark = np.zeros(len(raw) + 4, bool)  # where a visible space starts
-        mark[:max(len(raw) - 2, 0)] = (raw[:-2] == _MARK[0]) & (raw[1:-1] == _MARK[1]) & (raw[2:] == _MARK[2])
-        edge = np.zeros(len(raw) + 1, bool)
-        edge[rows] = True
-        cuts = np.flatnonzero(space)
-        cuts = cuts[~(edge[cuts] | edge[cuts + 1])]
-        cuts = cuts[~(space[cuts - 1] | space[cuts + 1] | mark[cuts + 1] | (mark[np.maximum(cuts - 3, 0)] & (cuts >= 3)))]
     full = np.diff(rows) > 0
-    start = np.sort(np.concatenate([rows[:-1][full], cuts + 1]))
-    end = np.sort(np.concatenate([rows[1:][full], cuts]))
+    start, end = np.union1d(rows[:-1][full], starts), np.union1d(rows[1:][full], ends)
     codes, first = W.numbered(W.range_hashes(raw, start, end))
     data = raw.tobytes()
-    distinct = [data[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())]
-    return distinct, codes, np.searchsorted(start, rows)
+    return [data[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())], codes, np.searchsorted(start, rows)
 
 
 def gather(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

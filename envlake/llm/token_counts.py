@@ -14,25 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.llm import words as W
-from envlake.llm.pieces import has_safe_cuts, parts
+from envlake.llm.pieces import neighbours_in, parts, single_spaces
 
 LIMIT = 4096
 #: Lengths of parts that a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 RUN_BYTES = 2 << 20
 
 
 class TokenCounter:
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.safe = has_safe_cuts([self.processor.id_to_piece(k) for k in range(self.processor.get_piece_size())])
+        joined = neighbours_in([self.processor.id_to_piece(k) for k in range(self.processor.get_piece_size())])
+        self.safe = not joined[[b for b in range(1, 256) if b != 32], 32].any()  # no piece has a space behind another character
         self.lengths: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each whole text; 0 for a null."""
         out = [np.zeros(0, np.int64)]
         for run in W.by_bytes(texts, RUN_BYTES):
-            distinct, codes, offsets = parts(run, self.safe)
+            raw, rows = W.text_bytes(run)
+            cuts = single_spaces(raw, rows) if self.safe else np.zeros(0, np.int64)
+            distinct, codes, offsets = parts(raw, rows, cuts, cuts + 1)
             if len(self.lengths) > REMEMBERED:
                 self.lengths = {}
             new = [part for part in distinct if part not in self.lengths]

@@ -22,7 +22,7 @@ from envlake.llm.labelled import held_out, labelled_sample
 SIZES = (4, 5)
 BITS = 17
 #: Toxic documents to learn from at most, clean ones for each of them, and the documents an n-gram must occur in.
-PER_CLASS = 1500
+PER_CLASS = 1000
 CLEAN_SHARE = 3
 MIN_DOCUMENTS = 10
 NEUTRAL = 10
@@ -76,13 +76,14 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, w
     target = rows["label"].to_numpy()
     if len(set(target)) < 2:
         return ToxicityModel(np.zeros((1 << BITS, 1), np.float32), -50.0)
-    lists = rows["buckets"].combine_chunks()
-    doc = np.repeat(np.arange(len(target)), np.diff(lists.offsets.to_numpy()))
-    bucket = lists.flatten().to_numpy()
-    x = rows["weights"].combine_chunks().flatten().to_numpy() * _SCALE
-    common = np.bincount(bucket, minlength=1 << BITS)[bucket] >= MIN_DOCUMENTS
-    used, code = np.unique(bucket[common], return_inverse=True)
-    doc, x = doc[common], x[common]
+    bucket = rows["buckets"].chunk(0).flatten().to_numpy()
+    doc = np.repeat(np.arange(len(target), dtype=np.int32), np.diff(rows["buckets"].chunk(0).offsets.to_numpy()))
+    common = np.bincount(bucket, minlength=1 << BITS) >= MIN_DOCUMENTS
+    used, keep = np.flatnonzero(common), common[bucket]
+    code = (np.cumsum(common, dtype=np.int32) - 1)[bucket[keep]]
+    x = rows["weights"].chunk(0).flatten().to_numpy()[keep] * np.float32(_SCALE)
+    doc = doc[keep]
+    del rows, bucket, keep
     bounds = np.searchsorted(doc, np.arange(len(target) + 1))
 
     rng = np.random.default_rng(seed)

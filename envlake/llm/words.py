@@ -25,12 +25,17 @@ FOLD = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or
 
 def by_bytes(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into runs of rows of at most `limit` bytes; a longer text is a run of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    return by_size(texts, pc.binary_length(texts), limit)
+
+
+def by_size(rows: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Cut a column into runs of rows whose sizes add up to at most `limit`, or of one row."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
-    while first < len(texts):
+    while first < len(rows):
         before = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        yield texts.slice(first, last - first)
+        yield rows.slice(first, last - first)
         first = last
 
 
