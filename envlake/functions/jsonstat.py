@@ -12,7 +12,8 @@ strides and position-to-code maps are computed once per cube, before the explosi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _HEAD_SCHEMA = "struct<id:array<string>, size:array<bigint>, status:string, dimension:map<string,struct<category:struct<index:string>>>>"
 
@@ -79,6 +80,22 @@ JOIN {{cubes}} p ON c.run_id = p.run_id AND c.dataset = p.dataset
 """
 
 
+_SHAPE = "struct<id:array<string>, size:array<bigint>, dimension:map<string,struct<category:struct<index:string>>>>"
+
+
+def is_json(payload: str = "payload") -> Column:
+    """True where a payload parses as JSON, whatever its form."""
+    return F.try_parse_json(payload).isNotNull()
+
+
+def has_cube_shape(payload: str = "payload") -> Column:
+    """True where a payload names its dimensions, has a size for each, and an index for every dimension."""
+    head = F.from_json(payload, _SHAPE)
+    ids, sizes = head["id"], head["size"]
+    indexed = F.forall(ids, lambda d: head["dimension"][d]["category"]["index"].isNotNull())
+    return F.coalesce((F.size(ids) == F.size(sizes)) & indexed, F.lit(False))
+
+
 def cube_cells(cubes: DataFrame) -> DataFrame:
     """(dataset, run_id, geo, period, dims, value, status): one row per numeric cell.
 
@@ -92,7 +109,6 @@ def cube_envelopes(cubes: DataFrame) -> DataFrame:
     payload is not a JSON object."""
     spark = cubes.sparkSession
     env = spark.sql(_ENVELOPE_SQL, cubes=cubes)
-    from pyspark.sql import functions as F
     cols = ["dimensions", "sizes", "cells", "values_present", "flags"]
     return env.select(
         "run_id", "dataset", "valid_json",

@@ -46,7 +46,6 @@ HOURLY_KEY_PREFIX = "bronze/openaq/v3/eu27/"
 # Texts of the air-quality run report.
 STATUS_NO_LOCATIONS = "WARN: no locations found in OpenAQ"
 STATUS_NO_SENSOR = "WARN: no sensor for parameter"
-STATUS_OK = "OK: sensor {sensor_id}, records={records}"
 
 # Daily guideline levels for exceedance counts, in the units as landed.
 GUIDELINE_LEVELS = {"pm25": 15.0, "no2": 25.0}

@@ -209,7 +209,7 @@ def hourly_gap_imputation(chosen: DataFrame, neighbours: DataFrame) -> DataFrame
         .groupBy(*SERIES, "hour_utc").agg(F.avg("value").alias("nb_value"))
     )
     both = valid.join(others, [*SERIES, "hour_utc"])
-    ratio = (both.groupBy(*SERIES).agg((F.sum("value") / F.sum("nb_value")).alias("ratio"))
+    ratio = (both.groupBy(*SERIES).agg(F.try_divide(F.sum("value"), F.sum("nb_value")).alias("ratio"))
              .where(F.col("ratio").isNotNull() & ~F.isnan("ratio")))
     seasonal = (valid.groupBy(*SERIES, F.month("hour_utc").alias("m"), F.hour("hour_utc").alias("h"))
                 .agg(F.avg("value").alias("seasonal")))

@@ -7,17 +7,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is sent whole to every task as a broadcast join side.
-BROADCAST_MAX_ROWS = 100_000
+# Largest side that is sent whole to every task as a broadcast join side, and the bytes a value counts for.
+BROADCAST_MAX_BYTES = 64 << 20
+_VALUE_BYTES = {"string": 64, "array": 256, "map": 256, "struct": 128}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, bound: int | None = None) -> DataFrame:
     """Hint a broadcast join only when the side is proven small.
 
     ``bound`` is a known upper bound on the side's rows (e.g. pollutants times selected cities);
-    without one, the check counts at most ``max_rows + 1`` rows. A larger side keeps a shuffle
-    join, and adaptive execution may still turn it into a broadcast from measured sizes.
+    without one, the check counts no more rows than fit into ``max_bytes``. A larger side keeps a
+    shuffle join, and adaptive execution may still turn it into a broadcast from measured sizes.
     """
+    max_rows = max_bytes // (16 + sum(_VALUE_BYTES.get(kind.partition("<")[0], 8) for _, kind in df.dtypes))
     n = bound if bound is not None else df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df)

@@ -4,9 +4,8 @@ other, closed transitively (connected components).
 Neighbours are found without comparing all pairs. Stations are placed on a 3-D grid over their
 position on the sphere (cells of ``distance`` metres): two stations within ``distance`` along the
 surface are within ``distance`` in a straight line, so their cells differ by at most one on each
-axis, and each station is joined only with the stations of its 27 neighbouring cells. Components
-are then found by min-label propagation over the links, one join and aggregate per round, each
-round's labels cut from the lineage by ``checkpoint()`` into the shared checkpoint folder.
+axis, and each station is joined only with the stations of its 27 neighbouring cells. Stations at
+exactly equal coordinates are linked to the first of them, and only that one looks for neighbours.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
-from envlake.session import ensure_checkpoint_dir
+from envlake.operators.components import connected_components
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -32,8 +31,12 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 def station_links(stations: DataFrame, distance_m: float = 50.0, radius: float = seeds.EARTH_RADIUS_M) -> DataFrame:
     """(a, b) with a < b: stations of one country within ``distance_m`` of each other."""
     cell = distance_m
-    pts = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                         & ~F.isnan("latitude") & ~F.isnan("longitude"))
+    known = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                           & ~F.isnan("latitude") & ~F.isnan("longitude"))
+    spot = ["iso2", "latitude", "longitude"]
+    pts = known.groupBy(*spot).agg(F.min("location_id").alias("location_id"))
+    same = (known.join(pts.withColumnRenamed("location_id", "a"), spot).where(F.col("location_id") > F.col("a"))
+            .select("a", F.col("location_id").alias("b")))
     phi, lam = F.radians("latitude"), F.radians("longitude")
     xyz = [radius * F.cos(phi) * F.cos(lam), radius * F.cos(phi) * F.sin(lam), radius * F.sin(phi)]
     placed = pts.select("location_id", "iso2", "latitude", "longitude",
@@ -50,27 +53,7 @@ def station_links(stations: DataFrame, distance_m: float = 50.0, radius: float =
                             F.col("longitude").alias("lon_b"), "cx", "cy", "cz")
     pairs = probes.join(targets, ["iso2", "cx", "cy", "cz"]).where(F.col("a") < F.col("b"))
     return (pairs.where(haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"), radius) <= distance_m)
-            .select("a", "b").distinct())
-
-
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) with component = smallest node id reachable, by min-label propagation."""
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = (edges.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label")).checkpoint())
-    for _ in range(max_rounds):
-        pushed = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("incoming")))
-        new = (labels.join(pushed, "node", "left")
-               .select("node", F.least("label", F.coalesce("incoming", "label")).alias("label"))).checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            .select("a", "b").unionByName(same).distinct())
 
 
 def colocated_station_groups(stations: DataFrame, distance_m: float = 50.0) -> DataFrame:

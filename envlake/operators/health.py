@@ -95,8 +95,3 @@ def ecdc_cumulative_check(ecdc: DataFrame) -> DataFrame:
     return (rows.withColumn("running_sum", F.sum(F.coalesce("weekly_count", F.lit(0))).over(w))
             .where(~F.col("running_sum").eqNullSafe(F.col("cumulative_count")))
             .select("country", "indicator", "year_week", "running_sum", "cumulative_count"))
-
-
-def ecdc_current_feed(ecdc: DataFrame) -> DataFrame:
-    """The feed as of its latest run, unfiltered."""
-    return latest_run_overall(ecdc)

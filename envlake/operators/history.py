@@ -41,7 +41,7 @@ def winner_history(candidates: DataFrame, hourly: DataFrame, date_from: dt.datet
     times = per_time.select(F.col("first_at").alias("t")).distinct().select(
         "t", F.lit(None).cast("int").alias("run_no"), F.lit(1).alias("is_delivery"))
     events = cal.select(F.col("run_start").alias("t"), "run_no", F.lit(0).alias("is_delivery")).unionByName(times)
-    w_next = Window.orderBy("t", F.desc("is_delivery")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    w_next = Window.orderBy("t", F.desc("is_delivery"), "run_no").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     bucket = (events.withColumn("at_run", F.first("run_no", ignorenulls=True).over(w_next))
               .where(F.col("is_delivery") == 1).select(F.col("t").alias("first_at"), "at_run"))
     gains = (per_time.join(bucket, "first_at").where(F.col("at_run").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
-from envlake.functions.jsonstat import cube_cells
+from envlake.functions.jsonstat import cube_cells, has_cube_shape, is_json
 from envlake.functions.weeks import iso_week_monday
 from envlake.operators.common import broadcast_if_small, in_range, latest_run, latest_run_overall, nan_to_null
 
@@ -87,8 +87,8 @@ def silver_ecdc(ecdc: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def latest_valid_cubes(cubes: DataFrame) -> DataFrame:
-    """Per dataset, the payload of its latest run that parses as JSON."""
-    valid = cubes.where(F.try_parse_json("payload").isNotNull())
+    """Per dataset, the payload of its latest run that parses as JSON and has a cube's shape."""
+    valid = cubes.where(is_json() & has_cube_shape())
     return latest_run(valid, ["dataset"])
 
 
@@ -98,8 +98,9 @@ def silver_eurostat(cubes: DataFrame) -> DataFrame:
 
 
 def quarantined_cubes(cubes: DataFrame) -> DataFrame:
-    """Landed cubes whose payload is not valid JSON, kept aside with their reason."""
+    """Landed cubes whose payload is not valid JSON or no cube, kept aside with their reason."""
     return (
-        cubes.where(F.try_parse_json("payload").isNull())
-        .select("run_id", "dataset", "ingested_at", F.lit("invalid_json").alias("reason"), "payload")
+        cubes.where(~is_json() | ~has_cube_shape())
+        .select("run_id", "dataset", "ingested_at",
+                F.when(is_json(), "bad_shape").otherwise("invalid_json").alias("reason"), "payload")
     )

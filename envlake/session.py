@@ -39,7 +39,7 @@ def lake_root(spark: SparkSession, source_dir: str | None = None) -> str:
     root = spark.conf.get(LAKE_ROOT_CONF, None) or f"{shared_dir(spark)}/envlake-lake"
     root = root.rstrip("/")
     if source_dir is not None:
-        tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+        tag = hashlib.sha1((source_dir if "://" in source_dir else os.path.abspath(source_dir)).rstrip("/").encode("utf-8")).hexdigest()[:12]
         root = f"{root}/{tag}"
     return root
 

@@ -55,14 +55,14 @@ class PagedApiReader(DataSourceReader):
             path = template.format(key=key)
             try:
                 if paged:
-                    for page, body, attempts in api.page_through(transport, endpoint, key, path, {}, limit, None,
+                    for page, body, attempts in api.page_through(transport, endpoint, key, path, {}, limit,
                                                                  retries, backoff):
                         meta = body.get("meta") or {}
                         found = meta.get("found") if isinstance(meta.get("found"), int) else None
                         yield (endpoint, key, page, attempts, found, len(body.get("results") or []),
                                json.dumps(body, ensure_ascii=False), None)
                 else:
-                    text, attempts = api.fetch_text(transport, endpoint, key, path, {"page": 1}, retries, backoff)
+                    text, attempts = api.fetch_text(transport, endpoint, key, path, {}, retries, backoff)
                     yield (endpoint, key, 1, attempts, None, None, text, None)
             except Exception as e:
                 yield (endpoint, key, None, None, None, None, None, str(e))

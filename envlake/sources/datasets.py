@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
-from envlake.sources.api import scan_pages
+from envlake.sources.api import or_stop, scan_pages
 from envlake.sources.tables import SCHEMAS
 
 _WHO_FIELDS = {
@@ -29,7 +29,7 @@ def scan_who(spark: SparkSession, conf: dict, indicators: list[str] | None = Non
     """WHO indicator records, one request per indicator; a response without ``value`` gives none."""
     pages = scan_pages(_keys(spark, indicators or seeds.WHO_INDICATORS, "indicator"), "who", "{key}", conf,
                        paged=False)
-    recs = pages.where(F.col("error").isNull()).select(
+    recs = or_stop(pages).select(
         "key", F.explode(F.from_json("payload", WHO_RESPONSE)["value"]).alias("r"))
     return recs.select(*[F.col(f"r.{k}").alias(n) for k, (n, _) in _WHO_FIELDS.items()]).withColumn(
         "date_modified", F.to_timestamp("date_modified"))
@@ -50,4 +50,4 @@ def scan_ecdc(spark: SparkSession, conf: dict) -> DataFrame:
         f"{f.name}: {f.dataType.simpleString()}" for f in SCHEMAS["ecdc_weekly"].fields
         if f.name not in ("run_id", "ingested_at")) + ">>"
     pages = scan_pages(_keys(spark, ["ecdc_covid"], "feed"), "ecdc", "{key}", conf, paged=False, raw=True)
-    return pages.where(F.col("error").isNull()).select(F.explode(F.from_json("payload", schema)).alias("r")).select("r.*")
+    return or_stop(pages).select(F.explode(F.from_json("payload", schema)).alias("r")).select("r.*")
