@@ -28,8 +28,8 @@ from envlake.llm import words as W
 from envlake.llm.pieces import SPACE, gather, neighbours_in, parts, places_between
 
 #: Paths and arc weights that a worker remembers.
-REMEMBERED = 200_000
-RUN_BYTES = 2 << 20
+REMEMBERED = 150_000
+RUN_BYTES = 1 << 19
 RUN_PIECES = 1 << 18
 _NEVER = float("inf")
 
@@ -133,14 +133,6 @@ class PieceTransducer:
         """The piece ids of each whole text; none for a null or empty text."""
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(ids for _, ids in self.runs(texts))])
 
-    def encode_checked(self, texts: pa.Array) -> pa.Array:
-        """Structs of each text's piece ids and whether they decode to the text (a null counts as empty)."""
-        lists, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
-        for run, ids in self.runs(texts):
-            lists.append(ids)
-            same.append(pc.equal(self.decode(ids), pc.fill_null(run, "")))
-        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(same)], ["piece_ids", "restored"])
-
     def decode(self, rows: pa.Array) -> pa.Array:
         """The text behind each list of piece ids; null for null. Bytes that are no UTF-8 become replacement characters."""
         runs = W.by_size(rows, pc.list_value_length(rows), RUN_PIECES)
@@ -166,18 +158,6 @@ def _transducer(model: bytes) -> PieceTransducer:
     return _transducers[key]
 
 
-def encoded(spark: SparkSession, model_path: str, text: str = "text") -> Column:
-    """Column: a struct of a text's piece_ids and whether they decode to it. The model file is read on the driver."""
-    with open(model_path, "rb") as file:
-        shared = spark.sparkContext.broadcast(file.read())  # a vocabulary file
-
-    @F.arrow_udf("struct<piece_ids: array<int>, restored: boolean>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _transducer(shared.value).encode_checked(texts)
-
-    return encode(F.col(text))
-
-
 def decoded(spark: SparkSession, model_path: str, ids: str = "piece_ids") -> Column:
     """Column: the text behind an array of piece ids; null for null."""
     with open(model_path, "rb") as file:
@@ -196,5 +176,19 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     A null text has no pieces and counts as given back when decoding gives the empty text. A text that
     holds the visible space character comes back with plain spaces, so `restored` is false for it.
     """
-    found = documents.select("doc_id", encoded(documents.sparkSession, model_path).alias("found"))
-    return found.select("doc_id", "found.piece_ids", F.size("found.piece_ids").alias("n_pieces"), "found.restored")
+    with open(model_path, "rb") as file:
+        shared = documents.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each run of texts on at once, so that a task holds the pieces of one run."""
+        for batch in batches:
+            done = 0
+            for run, ids in _transducer(shared.value).runs(batch.column("text")):
+                same = pc.equal(_transducer(shared.value).decode(ids), pc.fill_null(run, ""))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(done, len(run)), ids, same], ["doc_id", "piece_ids", "restored"])
+                done += len(run)
+            pa.default_memory_pool().release_unused()
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    found = documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, piece_ids array<int>, restored boolean")
+    return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
