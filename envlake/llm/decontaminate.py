@@ -199,7 +199,18 @@ def _search(spark, documents: DataFrame, index: BenchmarkIndex, text: str, name:
         return pa.array(shared.value.hits(texts, earlier),
                         pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))]))
 
-    return documents.withColumn(name, search(F.col(text), F.col(name)))
+    # not deterministic, so that the plan evaluates it once however often its result is used
+    return documents.withColumn(name, search.asNondeterministic()(F.col(text), F.col(name)))
+
+
+def _without(text: str, spans: str):
+    """A text without the bytes of its spans."""
+    data, cuts = F.col(text).cast("binary"), F.col(spans)
+    start = lambda k: F.coalesce(F.try_element_at(cuts, k)["end"], F.lit(0))
+    end = lambda k: F.coalesce(F.try_element_at(cuts, k + 1)["start"], F.octet_length(data))
+    parts = F.transform(F.sequence(F.lit(1), F.size(cuts)), lambda k: F.substring(data, start(k) + 1, end(k) - start(k)))
+    first = F.substring(data, F.lit(1), cuts[0]["start"])
+    return F.aggregate(parts, first, lambda joined, part: F.concat(joined, part)).cast("string")
 
 
 def _n_hit(name: str):
@@ -226,22 +237,9 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, max_coverage: float
         name += "_"
     found = find_hits(documents, benchmark, name=name)
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
-            if cuts:
-                data, at, parts = text.encode(), 0, []
-                for span in cuts:
-                    parts.append(data[at:span["start"]])
-                    at = span["end"]
-                text = b"".join([*parts, data[at:]]).decode()
-            out.append(text)
-        return pa.array(out, pa.string())
-
     kept = found.where(_n_hit(name) <= F.col(f"{name}.n_words") * max_coverage)
     hit = F.size(f"{name}.spans") > 0
-    kept = kept.withColumn("text", cut("text", f"{name}.spans"))
+    kept = kept.withColumn("text", F.when(hit, _without("text", f"{name}.spans")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kept = kept.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
     return kept.select(*documents.columns)
