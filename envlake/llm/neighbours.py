@@ -9,6 +9,7 @@ The number of partitions searched is the smallest that finds the wanted share of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,13 @@ from envlake.session import ensure_checkpoint_dir
 
 NEAREST = 20
 SAMPLE = 8192
-PARTITION_ROWS = 1000
+#: Partitions of the table, whatever its size: the candidates kept for a query do not grow with the table.
+PARTITIONS = 32
 RECALL = 0.97
-#: Rows of either side that one task compares.
+#: Queries that a task holds at once; rows stream past them.
 BLOCK = 4096
+BLOCK_KEYS = ["part", "row_block", "query_block"]
+MAX_TASKS = 20_000
 
 
 @dataclass
@@ -121,31 +125,61 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), -1)
 
 
-def _compare(nearest: int):
-    def compare(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        """The nearest rows of a block for each query of a block."""
-        out = []
-        if len(rows) and len(queries):
-            rows = rows.sort_by("vec_id")
-            ids, points = rows["vec_id"].to_numpy(), np.ascontiguousarray(_matrix(rows["vector"].combine_chunks()).T)
-            asked, asking = queries["query_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
-            for low in range(0, len(asked), 64):
-                score = np.zeros((len(asked[low:low + 64]), len(ids)))
-                for column, point in zip(asking[low:low + 64].T, points):  # one order of sums: equal vectors tie
-                    score += column[:, None] * point
-                score[asked[low:low + 64, None] == ids] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :nearest + 1]
-                found = np.take_along_axis(score, best, 1)
-                query, place = np.nonzero(found > -np.inf)
-                keep = place < nearest
-                query, place = query[keep], place[keep]
-                out.append(pa.table({"query_id": asked[low + query], "vec_id": ids[best[query, place]], "score": found[query, place]}))
-        return pa.concat_tables(out) if out else pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    return compare
+class _Nearest:
+    """The nearest rows so far of a block of queries, while rows stream past in order of their ids."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, nearest: int):
+        self.ids, self.vectors = ids, vectors
+        self.found = np.zeros((len(ids), nearest), np.int64)
+        self.score = np.full((len(ids), nearest), -np.inf)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        points = np.ascontiguousarray(vectors.T)
+        for low in range(0, len(self.ids), 64):
+            some = slice(low, low + 64)
+            score = np.zeros((len(self.ids[some]), len(ids)))
+            for column, point in zip(self.vectors[some].T, points):  # one order of sums: equal vectors tie
+                score += column[:, None] * point
+            score[self.ids[some, None] == ids] = -np.inf
+            closer = np.flatnonzero((score > self.score[some, -1:]).any(0))  # a later id loses a tie
+            scores = np.concatenate([self.score[some], score[:, closer]], 1)
+            found = np.concatenate([self.found[some], np.broadcast_to(ids[closer], (len(score), len(closer)))], 1)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :self.score.shape[1]]
+            self.score[some], self.found[some] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
+
+    def result(self) -> pa.RecordBatch:
+        query, place = np.nonzero(self.score > -np.inf)
+        return pa.RecordBatch.from_pydict({"query_id": self.ids[query], "vec_id": self.found[query, place], "score": self.score[query, place]})
+
+
+def _search(nearest: int):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sorted blocks, each with its queries before its rows: a task holds one block's queries and one batch of rows."""
+        block, asked, state = None, [], None
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in [*BLOCK_KEYS, "is_row"]], 1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for low, high in zip([0, *cuts], [*cuts, len(batch)]):
+                *key, is_row = keys[low].tolist()
+                if key != block:
+                    if state:
+                        yield state.result()
+                    block, asked, state = key, [], None
+                ids, vectors = batch.column("id").to_numpy()[low:high], _matrix(batch.column("vector").slice(low, high - low))
+                if not is_row:
+                    asked.append((ids, vectors))
+                elif asked:
+                    state = state or _Nearest(*map(np.concatenate, zip(*asked)), nearest)
+                    state.add(ids, vectors)
+        if state:
+            yield state.result()
+    return search
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = NEAREST, sample: int = SAMPLE,
-                       partition_rows: int = PARTITION_ROWS) -> DataFrame:
+                       partitions: int = PARTITIONS) -> DataFrame:
     """The `nearest` rows found for each row where `is_query` holds: query_id, rank, vec_id, score.
 
     Score is the inner product in double precision; ties go to the smaller vec_id. Every other row is a
@@ -160,9 +194,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = N
             .groupBy("vec_id").agg(F.min("embedding").alias("vector"), F.max("asked").alias("asked")))
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("vector") == (length["n"] if length else 0)).checkpoint()
-    total = rows.count()
     few = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()["vector"].combine_chunks()
-    partitions = 1 << max(0, min(total // partition_rows, len(few) // 64)).bit_length() - 1 if total >= partition_rows else 1
+    partitions = 1 << max(1, min(partitions, len(few) // 64)).bit_length() - 1
     router = fit(_matrix(few), partitions, nearest) if partitions > 1 else Router(
         [(np.zeros((length["n"] if length else 1, 1)), np.zeros(1)), (np.zeros((1, 1)), np.zeros(1))], 1)
     shared = spark.sparkContext.broadcast(router)  # vector length and partitions times the hidden units
@@ -188,13 +221,18 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = N
     asked = np.zeros(router.partitions, np.int64)
     for row in queries.groupBy("part").count().collect():
         asked[row["part"]] = row["count"]
-    blocks = lambda counts: F.array(*[F.lit(int(n)) for n in np.maximum(1, -(-counts // BLOCK))])[F.col("part")]
-    every = lambda counts: F.explode(F.sequence(F.lit(0), blocks(counts) - 1))
-    left = placed.select("part", "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), blocks(sizes)).cast("int").alias("row_block"),
-                         every(asked).alias("query_block"))
-    right = queries.select("part", "query_id", "vector", F.pmod(F.xxhash64("query_id"), blocks(asked)).cast("int").alias("query_block"),
-                           every(sizes).alias("row_block"))
-    keys = ["part", "row_block", "query_block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_compare(nearest), "query_id bigint, vec_id bigint, score double")
+    # a partition much larger than the others, such as one with many equal vectors, is split
+    row_blocks = np.maximum(1, -(-sizes * len(sizes) // max(1, 2 * sizes.sum())))
+    query_blocks = np.maximum(1, -(-asked // BLOCK))
+    of_part = lambda counts: F.array(*[F.lit(int(n)) for n in counts])[F.col("part")]
+    one = lambda counts: F.pmod(F.xxhash64("id"), of_part(counts)).cast("int")
+    every = lambda counts: F.explode(F.sequence(F.lit(0), of_part(counts) - 1))
+    left = placed.withColumnRenamed("vec_id", "id").select(
+        "part", one(row_blocks).alias("row_block"), every(query_blocks).alias("query_block"), F.lit(1).alias("is_row"), "id", "vector")
+    right = queries.withColumnRenamed("query_id", "id").select(
+        "part", every(row_blocks).alias("row_block"), one(query_blocks).alias("query_block"), F.lit(0).alias("is_row"), "id", "vector")
+    tasks = int(min((row_blocks * query_blocks).sum(), MAX_TASKS))
+    found = (left.unionByName(right).repartition(tasks, *BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS, "is_row", "id")
+             .mapInArrow(_search(nearest), "query_id bigint, vec_id bigint, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")

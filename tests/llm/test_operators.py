@@ -128,7 +128,7 @@ def test_nearest_vectors_against_all_pairs(spark):
     odd = [(5000, None), (5001, []), (5002, [0.0] * 8), (5003, [float("nan")] * 8), (5004, [None] * 8), (5005, [1.0]), (None, rows[0][1]), rows[7]]
     frame = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
     found = {}
-    for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, partition_rows=500).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, partitions=4).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append(r["vec_id"])
     assert set(found) == set(range(0, 3000, 20)) and {len(x) for x in found.values()} == {20}
     hits = 0
