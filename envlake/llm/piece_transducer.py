@@ -14,8 +14,9 @@ weights) is the vocabulary's own segmentation. Arc weights are worked out when f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,20 @@ from envlake.llm import words as W
 from envlake.llm.pieces import SPACE, gather, neighbours_in, parts, places_between
 
 #: Paths and arc weights that a worker remembers.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 RUN_BYTES = 1 << 19
 RUN_PIECES = 1 << 18
 _NEVER = float("inf")
+_SINGLE = (1,)
+
+
+def sizes_by_start(pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """The first levels of the pieces' tree: by a place's next three characters, or two if no piece has these
+    three, the lengths of the pieces that may start there, longest first. A single character always may."""
+    found = defaultdict(set)
+    for piece in pieces:
+        found[piece[:3]].add(len(piece))
+    return {start: tuple(sorted({1, *sizes, *found.get(start[:2], ())}, reverse=True)) for start, sizes in [*found.items()]}
 
 
 class PieceTransducer:
@@ -47,7 +58,7 @@ class PieceTransducer:
         spelled = [values.get(k, piece.replace(SPACE, " ").encode()) for k, piece in enumerate(self.pieces)]
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
         self.unknown = source.unk_id()
-        self.longest = max(map(len, self.ids), default=1)
+        self.sizes = sizes_by_start(self.ids)
         self.joined = neighbours_in(list(self.ids))
         self.arcs: dict[str, bool] = {}
         self.paths: dict[str, bytes] = {}
@@ -79,34 +90,38 @@ class PieceTransducer:
         Depth first, long pieces first. The path to any place is the segmentation of the text before it, which
         is unique, so a place that proved a dead end is never entered again.
         """
-        path, at, size, last = [], 0, self.longest, ""
-        dead, ids, weights = set(), self.ids, self.arcs
-        while at < len(text):
-            for end in range(min(at + size, len(text)), at, -1):
+        path, at, last, total = [], 0, "", len(text)
+        tried = total + 1  # length of the piece that led to a dead end from here
+        dead, ids, weights, sizes = set(), self.ids, self.arcs, self.sizes
+        while at < total:
+            for size in sizes.get(text[at:at + 3]) or sizes.get(text[at:at + 2], _SINGLE):
+                end = at + size
+                if size >= tried or end > total or end in dead:
+                    continue
                 piece = text[at:end]
-                if (piece in ids or end == at + 1) and end not in dead:
+                if size == 1 or piece in ids:
                     finite = weights.get(f"{last}\0{piece}")
                     if finite or finite is None and self._arc(last, piece):
                         path.append(last)
-                        last, at, size = piece, end, self.longest
+                        last, at, tried = piece, end, total + 1
                         break
             else:  # step back and go on with the next shorter piece
                 dead.add(at)
-                at, size = at - len(last), len(last) - 1
+                at, tried = at - len(last), len(last)
                 last = path.pop()
         return [*path[1:], last] if text else []
 
-    def _output(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes.get(byte, self.unknown) for byte in piece.encode()] if self.bytes else [self.unknown]
-
     def _path_ids(self, part: str) -> bytes:
-        """A part's piece ids as 32-bit numbers."""
+        """A part's piece ids as 32-bit numbers; a character that no piece covers gives its bytes' pieces."""
         found = self.paths.get(part)
         if found is None:
-            path = self.shortest_path(part.replace(" ", SPACE))
-            found = self.paths[part] = np.array([*chain.from_iterable(map(self._output, path))], np.int32).tobytes()
+            numbers = array("i")
+            for piece in self.shortest_path(part.replace(" ", SPACE)):
+                if piece in self.ids:
+                    numbers.append(self.ids[piece])
+                else:
+                    numbers.extend([self.bytes.get(byte, self.unknown) for byte in piece.encode()] if self.bytes else [self.unknown])
+            found = self.paths[part] = numbers.tobytes()
         return found
 
     @staticmethod

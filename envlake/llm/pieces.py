@@ -46,13 +46,21 @@ def single_spaces(raw: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return cuts[~(space[cuts - 1] | space[cuts + 1] | mark[cuts + 1] | (mark[np.maximum(cuts - 3, 0)] & (cuts >= 3)))]
 
 
+def _in_order(last: int, *places: np.ndarray) -> np.ndarray:
+    """The distinct places from 0 to `last`, in order."""
+    marked = np.zeros(last + 1, bool)
+    for some in places:
+        marked[some] = True
+    return np.flatnonzero(marked)
+
+
 def parts(raw: np.ndarray, rows: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct parts of texts cut at `ends` and `starts`, each part's number in order, and each text's first part.
 
     Empty texts have no part.
     """
     full = np.diff(rows) > 0
-    start, end = np.union1d(rows[:-1][full], starts), np.union1d(rows[1:][full], ends)
+    start, end = _in_order(len(raw), rows[:-1][full], starts), _in_order(len(raw), rows[1:][full], ends)
     codes, first = W.numbered(W.range_hashes(raw, start, end))
     data = raw.tobytes()
     return [data[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())], codes, np.searchsorted(start, rows)
