@@ -11,7 +11,7 @@ from envlake.sources import bronze
 
 
 def catalog_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Infer schemas of the bronze JSON (and JSON-stat text) and register one temporary view per
+    """Infer schemas of the bronze JSON (and JSON-stat payloads) and register one temporary view per
     dataset family; returns (table_name, column_name, data_type, rows)."""
     views = {
         "bronze_openaq_hourly": spark.read.option("basePath", f"{root}/bronze/openaq/hourly").json(
@@ -20,8 +20,8 @@ def catalog_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
             f"{root}/bronze/openaq/manifests"),
         "bronze_who": spark.read.json(bronze.dataset_dir(root, "who")),
         "bronze_ecdc": spark.read.json(bronze.dataset_dir(root, "ecdc")),
-        "bronze_eurostat": spark.read.option("wholetext", True).text(bronze.dataset_dir(root, "eurostat"))
-        .select(F.try_parse_json("value").alias("document"), "dataset", "run_id"),
+        "bronze_eurostat": spark.read.parquet(bronze.dataset_dir(root, "eurostat"))
+        .select(F.try_parse_json("payload").alias("document"), "dataset", "run_id"),
     }
     out = None
     for name, df in views.items():

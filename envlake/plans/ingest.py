@@ -128,7 +128,7 @@ def who_documents(who: DataFrame, countries: DataFrame, run_id: str,
 
 def eurostat_documents(cubes: DataFrame, run_id: str) -> DataFrame:
     """Each dataset's current payload (latest run), unchanged, valid or not."""
-    return latest_run(cubes, ["dataset"]).select(F.col("payload").alias("value"), "dataset",
+    return latest_run(cubes, ["dataset"]).select("payload", "dataset",
                                                  F.lit(run_id).alias("run_id"))
 
 
@@ -138,20 +138,14 @@ def ecdc_documents(ecdc: DataFrame, run_id: str) -> DataFrame:
     return latest_run_overall(ecdc).select(*cols, F.lit("ecdc_covid").alias("dataset"), F.lit(run_id).alias("run_id"))
 
 
-def _strip_newline(col: str = "value"):
-    c = F.col(col)
-    return F.when(c.endswith("\n"), F.expr(f"substring({col}, 1, length({col}) - 1)")).otherwise(c)
-
-
 def store_who(t: Tables, run_id: str, root: str) -> DataFrame:
     bronze.write_snapshots(who_documents(t.who_records, t.countries, run_id), root, "who", "json")
     return bronze.read_snapshots(t.spark, root, "who", "json", bronze.WHO_DOC_SCHEMA, run_id)
 
 
 def store_eurostat(t: Tables, run_id: str, root: str) -> DataFrame:
-    bronze.write_snapshots(eurostat_documents(t.eurostat_cubes, run_id), root, "eurostat", "text")
-    return bronze.read_snapshots(t.spark, root, "eurostat", "text", run_id=run_id).withColumn(
-        "payload", _strip_newline())
+    bronze.write_snapshots(eurostat_documents(t.eurostat_cubes, run_id), root, "eurostat", "parquet")
+    return bronze.read_snapshots(t.spark, root, "eurostat", "parquet", bronze.PAYLOAD_SCHEMA, run_id)
 
 
 def store_ecdc(t: Tables, run_id: str, root: str) -> DataFrame:

@@ -27,9 +27,9 @@ def build_silver_air_quality(spark: SparkSession, data_dir: str, path: str | Non
     """Rebuild the hourly silver table, partitioned by month of hour_utc, and read it back."""
     path = path or silver_path(spark, data_dir, "air_quality")
     rows = silver.silver_air_quality(Tables(spark, data_dir).hourly_records).withColumn("month", F.trunc("hour_utc", "month"))
-    # Range-partitioned so each task writes a contiguous (month, sensor) slice: few files per month,
-    # sorted by sensor for min/max pruning, instead of one file per task in every month.
-    write_table(rows.repartitionByRange("month", "sensor_id"), path, ["month"])
+    # Few files per month, large months over several tasks; sorted by sensor for min/max pruning. Range
+    # partitioning would sample its input first, and so fold the raw records twice.
+    write_table(rows.hint("rebalance", "month").sortWithinPartitions("month", "sensor_id"), path, ["month"])
     return read_table(spark, path, SILVER_AIR_SCHEMA).select(*silver.SILVER_AIR_COLUMNS)
 
 

@@ -29,15 +29,15 @@ def test_hourly_rerun_replaces_only_its_run(spark, scratch_dir):
 
 def test_snapshots_overwrite_only_the_runs_partitions(spark, scratch_dir):
     def docs(run, names):
-        return spark.createDataFrame([(f"payload {run} {n}", n, run) for n in names], "value string, dataset string, run_id string")
-    bronze.write_snapshots(docs("r1", ["x", "y"]), scratch_dir, "eurostat", "text")
-    bronze.write_snapshots(docs("r2", ["x"]), scratch_dir, "eurostat", "text")
-    bronze.write_snapshots(docs("r1", ["x", "y"]).where(F.col("dataset") == "x").withColumn("value", F.lit("again")),
-                           scratch_dir, "eurostat", "text")
-    got = {(r.dataset, r.run_id): r.value.rstrip("\n") for r in bronze.read_snapshots(spark, scratch_dir, "eurostat", "text").collect()}
-    assert got == {("x", "r1"): "again", ("y", "r1"): "payload r1 y", ("x", "r2"): "payload r2 x"}
+        return spark.createDataFrame([(f"payload {run} {n}", n, run) for n in names], "payload string, dataset string, run_id string")
+    bronze.write_snapshots(docs("r1", ["x", "y"]), scratch_dir, "eurostat", "parquet")
+    bronze.write_snapshots(docs("r2", ["x"]), scratch_dir, "eurostat", "parquet")
+    bronze.write_snapshots(docs("r1", ["x", "y"]).where(F.col("dataset") == "x").withColumn("payload", F.lit("again\n")),
+                           scratch_dir, "eurostat", "parquet")
+    got = {(r.dataset, r.run_id): r.payload for r in bronze.read_snapshots(spark, scratch_dir, "eurostat", "parquet", bronze.PAYLOAD_SCHEMA).collect()}
+    assert got == {("x", "r1"): "again\n", ("y", "r1"): "payload r1 y", ("x", "r2"): "payload r2 x"}
     assert all(os.path.exists(p.replace("file:", "")) for p in
-               [r.file_path for r in bronze.read_snapshots(spark, scratch_dir, "eurostat", "text").collect()])
+               [r.file_path for r in bronze.read_snapshots(spark, scratch_dir, "eurostat", "parquet", bronze.PAYLOAD_SCHEMA).collect()])
 
 
 def test_who_documents_keep_indicators_without_records(spark):
