@@ -84,15 +84,12 @@ def city_manifest(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_
         "run_id", "iso2", "city", "date_from", "date_to", "chosen_sensors")
 
 
-def openaq_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID, root: str | None = None,
-               errors: DataFrame | None = None) -> DataFrame:
+def openaq_run(c: AirChain, run_id: str, root: str, errors: DataFrame | None = None) -> DataFrame:
     """The whole air-quality run: land the winners' series, write the manifests, report.
 
     ``errors`` (iso2, city, message) lists cities whose processing failed; they are reported as
     errors and land nothing, while the other cities continue.
     """
-    c = AirChain(spark, data_dir)
-    root = root or lake_root(spark, data_dir)
     failed = None
     if errors is not None:
         failed = errors.join(ingest.city_slugs(c.selected), ["iso2", "city"])
@@ -106,7 +103,7 @@ def openaq_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
 
 def openaq_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole air-quality ingestion run under the default run id; returns the run report."""
-    return openaq_run(spark, data_dir)
+    return openaq_run(AirChain(spark, data_dir), DEFAULT_RUN_ID, lake_root(spark, data_dir))
 
 
 # ---------------------------------------------------------------- datasets
@@ -224,7 +221,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_
     t = Tables(spark, data_dir)
 
     def openaq() -> int:
-        openaq_run(spark, data_dir, run_id, root)
+        openaq_run(AirChain(spark, data_dir), run_id, root)
         return bronze.read_manifests(spark, root, run_id).count()
 
     counts = {"openaq": with_retries(openaq, delays)}

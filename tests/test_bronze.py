@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from envlake.plans import ingest
+from envlake.plans.chain import AirChain
 from envlake.sources import bronze
 from envlake.sources.tables import SCHEMAS
 
@@ -62,7 +63,7 @@ def test_air_quality_run_rerun_gives_the_same_output(spark, scratch_dir):
         files = sorted(os.path.relpath(os.path.join(dp, f), scratch_dir).split("part-")[0]
                        for dp, _, fs in os.walk(scratch_dir) for f in fs if f.startswith("part-"))
         return pages, manifests, files
-    first_report = sorted(tuple(r) for r in ingest.openaq_run(spark, d, "rerun", scratch_dir).collect())
+    first_report = sorted(tuple(r) for r in ingest.openaq_run(AirChain(spark, d), "rerun", scratch_dir).collect())
     first = state()
-    second_report = sorted(tuple(r) for r in ingest.openaq_run(spark, d, "rerun", scratch_dir).collect())
+    second_report = sorted(tuple(r) for r in ingest.openaq_run(AirChain(spark, d), "rerun", scratch_dir).collect())
     assert first_report == second_report and state() == first and len(first[0]) > 0

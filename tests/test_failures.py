@@ -9,9 +9,12 @@ import urllib.parse
 import pytest
 from pyspark.errors import PySparkException
 
+from envlake.functions import seeds
 from envlake.operators import geo, quality, silver
 from envlake.operators.components import connected_components
-from envlake.sources import api, datasets, openaq
+from envlake.plans.api_run import openaq_api_run
+from envlake.sources import api, bronze, datasets, openaq
+from envlake.sources.tables import SCHEMAS
 
 
 def test_a_long_line_of_stations_is_one_group(spark):
@@ -49,6 +52,29 @@ def test_a_series_with_a_failed_page_is_reported_and_withheld(spark, scratch_dir
     assert set(errors) == {2, 3} and "500" in errors[2] and "404" in errors[3]
 
 
+def test_a_run_over_the_api_reports_failing_cities_and_lands_the_others(spark, scratch_dir):
+    responses, root = f"{scratch_dir}/responses", f"{scratch_dir}/lake"
+    cities = spark.createDataFrame([(1, "DE", "Berlin", 1, None), (2, "DE", "Hamburg", 2, None), (3, "DE", "Bremen", 3, None),
+                                    (4, "FR", "Paris", 1, None)], SCHEMAS["city_targets"])
+    record(responses, "locations", "DE", 1, {"meta": {"found": 2}, "results": [{"id": 10, "locality": "Berlin"}, {"id": 20, "locality": "Hamburg"}]})
+    pm25 = {"id": seeds.POLLUTANTS["pm25"]}
+    record(responses, "sensors", "10", 1, {"results": [{"id": 100, "parameter": pm25}, {"id": 101, "parameter": pm25}, {"id": 102, "parameter": pm25}]})
+    record(responses, "sensors", "20", 1, {"results": [{"id": 200, "parameter": pm25}]})
+
+    def hour(count):
+        return {"value": 1.0, "period": {"datetimeFrom": {"utc": "2025-01-01T00:00:00Z"}}, "coverage": {"observedCount": count}}
+    for key, count in (("100", 1), ("101", 4)):  # sensor 102's probe fails and scores 0
+        record(responses, "hourly", key, 1, {"meta": {"found": 1}, "results": [hour(count)]})
+    record(responses, "hourly", "200", 1, {"meta": {"found": 1500}, "results": [hour(1)] * 1000})  # page 2 is missing
+    report = openaq_api_run(cities, {"transport": "files", "root": responses}, root, "r1")
+    found = {r["status_key"]: r["status"] for r in report.collect()}
+    assert found["DE:Berlin_pm25"] == "OK: sensor 101, records=1" and found["DE:Bremen"] == seeds.STATUS_NO_LOCATIONS
+    assert found["DE:Hamburg"].startswith("ERROR: HTTP 404") and found["FR:Paris"].startswith("ERROR: HTTP 404")
+    assert set(found) == {"DE:Berlin_pm25", "DE:Berlin_no2", "DE:Bremen", "DE:Hamburg", "FR:Paris"}
+    assert [(r["sensor_id"], r["city_slug"]) for r in bronze.read_hourly_pages(spark, root, "r1").collect()] == [(101, "berlin")]
+    assert [r["city"] for r in bronze.read_manifests(spark, root, "r1").collect()] == ["Berlin"]
+
+
 def test_a_failed_indicator_stops_the_scan(spark, scratch_dir):
     record(scratch_dir, "who", "A", 1, {"value": [{"Id": 1}]})
     conf = {"transport": "files", "root": scratch_dir}
