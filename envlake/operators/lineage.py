@@ -1,9 +1,8 @@
 """Reports on what the landing runs delivered: volumes, repeats, gaps, lateness, revisions.
 
 All are aggregates over the raw hourly records keyed by run and/or sensor, with partial aggregation
-before the shuffle, so a sensor that is reloaded by
-every run (or whose pages land several times) is folded map-side instead of piling up in one
-task.
+before the shuffle, so a sensor that is reloaded by every run (or whose pages land several times) is
+folded map-side instead of piling up in one task.
 """
 
 from __future__ import annotations
