@@ -1,10 +1,11 @@
 """Toxicity scores from averaged subword embeddings.
 
 Every word is a bag of byte n-grams with its edges marked. Each n-gram bucket has a small vector; a
-document's vector is the mean over its different words of the mean of their n-gram vectors, and a linear
-softmax turns it into a probability. The mean includes NEUTRAL words with a zero vector, so that one odd
-word does not decide a very short text. Vectors and softmax are trained jointly, so an unseen misspelling or
-inflection of an insult scores through the n-grams that it shares with known ones.
+document's vector is the mean over all its words, repeats included, of the mean of their n-gram vectors, and
+a linear softmax turns it into a probability. What counts is thus the share of insults, however long the text.
+The mean includes NEUTRAL words with a zero vector, so that one odd word does not decide a very short text.
+Vectors and softmax are trained jointly, so an unseen misspelling or inflection of an insult scores through
+the n-grams that it shares with known ones.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class ToxicityModel:
         """Probability of toxicity of each text, from the whole text; texts without words get the bias alone."""
         out = []
         for part in W.by_bytes(texts):
-            found = W.once_per_text(W.split(part, lower=True))
+            found = W.split(part, lower=True)
             values = W.word_values(found, SIZES, self.table, mean=True)[:, 0]
             means = W.row_sums(values.astype(np.float64), found.offsets) / (np.diff(found.offsets) + NEUTRAL)
             out.append(1 / (1 + np.exp(-np.clip(means * _SCALE + self.bias, -50, 50))))
@@ -53,10 +54,11 @@ def _bags(batches):
     for batch in batches:
         labels, buckets, weights = [], [], []
         for row in range(len(batch)):
-            found = W.once_per_text(W.split(batch.column("text").slice(row, 1), lower=True))
-            count = len(found.start)
-            owner, bucket = W.grams(found, np.arange(count), SIZES, BITS)
-            share = 1 / np.maximum(np.bincount(owner, minlength=count), 1) / (count + NEUTRAL)
+            found = W.split(batch.column("text").slice(row, 1), lower=True)
+            first, codes = W.distinct(found)
+            owner, bucket = W.grams(found, first, SIZES, BITS)
+            times, size = np.bincount(codes, minlength=len(first)), np.bincount(owner, minlength=len(first))
+            share = times / np.maximum(size, 1) / (len(codes) + NEUTRAL)
             ids, where = np.unique(bucket, return_inverse=True)
             labels.append(batch.column("label")[row].as_py())
             buckets.append(ids.astype(np.int32))

@@ -128,13 +128,6 @@ def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, first
 
 
-def once_per_text(words: Words) -> Words:
-    """Only the first occurrence of every word of a text."""
-    text = np.repeat(np.arange(len(words.offsets) - 1, dtype=np.uint64), np.diff(words.offsets))
-    first = np.flatnonzero(~pd.Series(mixed(words.hashes + text * np.uint64(_BASE))).duplicated().to_numpy())
-    return Words(words.data, words.start[first], words.end[first], np.searchsorted(first, words.offsets), words.hashes[first])
-
-
 def grams(words: Words, chosen: np.ndarray, sizes: tuple[int, ...], bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Byte n-grams of the chosen words, edges marked: (number of the word in `chosen`, hash bucket)."""
     lengths = words.end[chosen] - words.start[chosen] + 1

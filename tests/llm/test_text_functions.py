@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from envlake.llm import decontaminate, neighbours, ngram_join, piece_transducer, quality, sharding, token_counts, warc, words
+from envlake.llm import decontaminate, neighbours, ngram_join, piece_transducer, quality, sharding, token_counts, toxicity, warc, words
 from envlake.llm.queries import piece_model
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -129,3 +129,16 @@ def test_archives_with_cut_records_are_refused():
     for bad in (record[:-6], b"x" + record):
         with pytest.raises(ValueError):
             list(warc.parse(bad))
+
+
+def test_repeated_insults_count_however_long_the_text():
+    text = lambda n: " ".join("zorkblat" if k % 50 == 0 else f"w{k}" for k in range(n))  # an insult made up for the test
+    insult = words.split(pa.array(["zorkblat"]))
+    table = np.zeros((1 << toxicity.BITS, 1), np.float32)
+    table[words.grams(insult, np.arange(1), toxicity.SIZES, toxicity.BITS)[1]] = 3
+    short, long = toxicity.ToxicityModel(table, -2.0).score(pa.array([text(400), text(20000)]))
+    assert long >= short > 0.5
+    batch = pa.RecordBatch.from_pydict({"label": [1], "text": ["zorkblat other zorkblat zorkblat"]})
+    bag = next(toxicity._bags([batch])).to_pylist()[0]
+    known = [weight for bucket, weight in zip(bag["buckets"], bag["weights"]) if table[bucket, 0]]
+    assert np.isclose(sum(known), 3 / (4 + toxicity.NEUTRAL))
