@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.llm import words as W
-from envlake.llm.labelled import held_out, labelled_sample
+from envlake.llm.labelled import held_out, labelled_sample, sampling_shift
 
 FEATURES = ("words", "word_length", "capitals", "symbols", "digits", "other_letters", "commas_and_stops", "lines",
             "repeated_neighbours", "distinct_words", "repeated_pairs", "bytes_per_word")
@@ -148,12 +148,19 @@ def _numbers(batches):
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> AdditiveModel:
-    """Learn from at most `per_class` labelled documents of each class; without any, all scores are 0.5."""
-    rows = labelled_sample(documents, labels, "quality", (per_class, per_class)).mapInArrow(
+    """Learn from at most `per_class` labelled documents of each class; without any, all scores are 0.5.
+
+    The base is that of the class shares of all labels.
+    """
+    sizes = (per_class, per_class)
+    rows = labelled_sample(documents, labels, "quality", sizes).mapInArrow(
         _numbers, "label int, features array<double>").toArrow()
     values = np.array(rows["features"].to_pylist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort(values.T)  # the same model whatever order the rows arrive in
-    return fit(values[order], rows["label"].to_numpy()[order].astype(float))
+    model = fit(values[order], rows["label"].to_numpy()[order].astype(float))
+    if len(values):
+        model.base += sampling_shift(labels, "quality", sizes)
+    return model
 
 
 def quality(spark: SparkSession, model: AdditiveModel, text: str = "text") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.llm import words as W
-from envlake.llm.labelled import held_out, labelled_sample
+from envlake.llm.labelled import held_out, labelled_sample, sampling_shift
 
 SIZES = (4, 5)
 BITS = 17
@@ -71,9 +71,10 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, w
           decay: float = 1.0, seed: int = 1) -> ToxicityModel:
     """Learn from at most `per_class` toxic and CLEAN_SHARE times as many clean documents.
 
-    Without labelled documents of both classes nothing is toxic.
+    The bias is that of the class shares of all labels. Without labelled documents of both classes nothing is toxic.
     """
-    sample = labelled_sample(documents, labels, "toxic", (CLEAN_SHARE * per_class, per_class))
+    sizes = (CLEAN_SHARE * per_class, per_class)
+    sample = labelled_sample(documents, labels, "toxic", sizes)
     rows = sample.mapInArrow(_bags, "label int, buckets array<int>, weights array<float>").toArrow().combine_chunks()
     target = rows["label"].to_numpy()
     if len(set(target)) < 2:
@@ -114,7 +115,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, w
             params[0] *= 1 - rate * decay  # an n-gram without steady evidence fades
     table = np.zeros((1 << BITS, 1), np.float32)
     table[used, 0] = (params[1][:, 1] - params[1][:, 0]) @ params[0]
-    return ToxicityModel(table, float(params[2][1] - params[2][0]))
+    return ToxicityModel(table, float(params[2][1] - params[2][0]) + sampling_shift(labels, "toxic", sizes))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:

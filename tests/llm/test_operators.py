@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from envlake.llm import (
-    decontaminate, languages, neighbours, ngram_join, piece_transducer, quality, queries, sharding, token_counts, toxicity, warc,
+    decontaminate, labelled, languages, neighbours, ngram_join, piece_transducer, quality, queries, sharding, token_counts, toxicity,
+    warc,
 )
 from tests.conftest import data_dir
 from tests.llm.test_text_functions import plain_words
@@ -158,6 +159,21 @@ def test_scores_exist_for_odd_documents(documents, labels):
     assert languages.detect_languages(documents).where("lang_pred = 'und' and score = 0").count() == 6
 
 
+def test_scores_keep_the_class_shares_of_all_labels(spark):
+    """Equal texts of both classes: a sample of fewer rows must not change how likely a class is."""
+    same = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("just the same words").alias("text"))
+    few, many = (same.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"), (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+                 .where(F.col("toxic").cast("boolean") | (F.col("doc_id") < limit)) for limit in (300, 600))
+    shares = [labels.where(~labelled.held_out("doc_id")).groupBy().avg("quality").first()[0] for labels in (few, many)]
+    text = same.limit(1).toArrow()["text"].combine_chunks()
+    for labels, share in zip((few, many), shares):
+        model = quality.train(same, labels, per_class=20)
+        assert abs(model.score(quality.features(text))[0] - share) < 0.01
+    odds = lambda p: np.log(p / (1 - p))
+    bias = [toxicity.train(same, labels, per_class=20).bias for labels in (few, many)]
+    assert np.isclose(bias[0] - bias[1], odds(shares[1]) - odds(shares[0]), atol=1e-3)
+
+
 def test_empty_tables_give_empty_results(spark, documents, labels):
     empty = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
