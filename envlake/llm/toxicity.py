@@ -23,7 +23,7 @@ from envlake.llm.labelled import held_out, labelled_sample, sampling_shift
 SIZES = (4, 5)
 BITS = 17
 #: Toxic documents to learn from at most, clean ones for each of them, and the documents an n-gram must occur in.
-PER_CLASS = 1000
+PER_CLASS = 1500
 CLEAN_SHARE = 3
 MIN_DOCUMENTS = 10
 NEUTRAL = 10

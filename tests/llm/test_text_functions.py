@@ -142,3 +142,7 @@ def test_repeated_insults_count_however_long_the_text():
     bag = next(toxicity._bags([batch])).to_pylist()[0]
     known = [weight for bucket, weight in zip(bag["buckets"], bag["weights"]) if table[bucket, 0]]
     assert np.isclose(sum(known), 3 / (4 + toxicity.NEUTRAL))
+
+
+def test_toxicity_learns_from_enough_documents():
+    assert toxicity.PER_CLASS >= 1500 and toxicity.CLEAN_SHARE >= 3
