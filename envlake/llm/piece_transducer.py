@@ -1,15 +1,14 @@
-"""SentencePiece encoding and decoding as a weighted finite-state transducer.
+"""SentencePiece encoding and decoding with a pair-merging (BPE) vocabulary.
 
-The transducer reads normalised characters and writes piece ids. It composes three parts:
+A text becomes piece ids in three steps:
 
-* the normaliser: a space becomes the visible space, and one is put before the text;
-* the pieces: each piece is a path over its characters, and a state remembers the last piece;
+* normalising: a space becomes the visible space, and one is put before the text;
+* segmentation: a search over the pieces that may start at each place, which remembers the last piece;
 * byte fallback: a character that no piece covers is written as its UTF-8 byte pieces.
 
-An arc from one piece to the next weighs 1 if merging the two pieces' characters by the vocabulary's merge
-order gives just these two pieces back, else infinity. A segmentation is the one that pair merging gives
-exactly if all its neighbours pass this test, so the shortest path in the tropical semiring (least sum of
-weights) is the vocabulary's own segmentation. Arc weights are worked out when first needed and kept.
+A piece may follow another if merging the two pieces' characters by the vocabulary's merge order gives just
+these two pieces back. A segmentation is the one that pair merging gives exactly if all its neighbours pass
+this test, so the search ends at the vocabulary's own segmentation. Tests are made when first needed and kept.
 """
 
 from __future__ import annotations
@@ -24,11 +23,12 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from envlake.llm import words as W
 from envlake.llm.pieces import SPACE, gather, neighbours_in, parts, places_between
 
-#: Paths and arc weights that a worker remembers.
+#: Segmentations and tests of neighbours that a worker remembers.
 REMEMBERED = 300_000
 RUN_BYTES = 1 << 19
 RUN_PIECES = 1 << 18
@@ -78,21 +78,21 @@ class PieceTransducer:
         return symbols
 
     def _arc(self, last: str, piece: str) -> bool:
-        """Whether `piece` may follow `last` ('' at the start) at a finite weight."""
+        """Whether `piece` may follow `last` ('' at the start)."""
         if len(self.arcs) > REMEMBERED:
             self.arcs.clear()
         found = self.arcs[f"{last}\0{piece}"] = self._merged(last + piece) == ([last, piece] if last else [piece])
         return found
 
-    def shortest_path(self, text: str) -> list[str]:
-        """The one path of finite weight over a normalised text, as the pieces or uncovered characters on it.
+    def segmentation(self, text: str) -> list[str]:
+        """The pieces, or uncovered characters, of a normalised text whose neighbours all may follow each other.
 
         Depth first, long pieces first. The path to any place is the segmentation of the text before it, which
         is unique, so a place that proved a dead end is never entered again.
         """
         path, at, last, total = [], 0, "", len(text)
         tried = total + 1  # length of the piece that led to a dead end from here
-        dead, ids, weights, sizes = set(), self.ids, self.arcs, self.sizes
+        dead, ids, arcs, sizes = set(), self.ids, self.arcs, self.sizes
         while at < total:
             for size in sizes.get(text[at:at + 3]) or sizes.get(text[at:at + 2], _SINGLE):
                 end = at + size
@@ -100,8 +100,8 @@ class PieceTransducer:
                     continue
                 piece = text[at:end]
                 if size == 1 or piece in ids:
-                    finite = weights.get(f"{last}\0{piece}")
-                    if finite or finite is None and self._arc(last, piece):
+                    fits = arcs.get(f"{last}\0{piece}")
+                    if fits or fits is None and self._arc(last, piece):
                         path.append(last)
                         last, at, tried = piece, end, total + 1
                         break
@@ -116,7 +116,7 @@ class PieceTransducer:
         found = self.paths.get(part)
         if found is None:
             numbers = array("i")
-            for piece in self.shortest_path(part.replace(" ", SPACE)):
+            for piece in self.segmentation(part.replace(" ", SPACE)):
                 if piece in self.ids:
                     numbers.append(self.ids[piece])
                 else:
@@ -163,6 +163,16 @@ class PieceTransducer:
                          for a, b, absent in zip(bounds, bounds[1:], rows.is_null().to_pylist())], pa.string())
 
 
+def bpe_model(path: str) -> bytes:
+    """A vocabulary file's content. Types other than BPE are refused: their pieces do not follow a merge order."""
+    with open(path, "rb") as file:
+        model = file.read()
+    kind = sentencepiece_model_pb2.ModelProto.FromString(model).trainer_spec.model_type
+    if kind != sentencepiece_model_pb2.TrainerSpec.BPE:
+        raise ValueError(f"{path} is a {sentencepiece_model_pb2.TrainerSpec.ModelType.Name(kind)} vocabulary; only BPE is supported")
+    return model
+
+
 _transducers: dict[int, PieceTransducer] = {}
 
 
@@ -175,8 +185,7 @@ def _transducer(model: bytes) -> PieceTransducer:
 
 def decoded(spark: SparkSession, model_path: str, ids: str = "piece_ids") -> Column:
     """Column: the text behind an array of piece ids; null for null."""
-    with open(model_path, "rb") as file:
-        shared = spark.sparkContext.broadcast(file.read())  # a vocabulary file
+    shared = spark.sparkContext.broadcast(bpe_model(model_path))  # a vocabulary file
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
@@ -191,8 +200,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     A null text has no pieces and counts as given back when decoding gives the empty text. A text that
     holds the visible space character comes back with plain spaces, so `restored` is false for it.
     """
-    with open(model_path, "rb") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file
+    shared = documents.sparkSession.sparkContext.broadcast(bpe_model(model_path))  # a vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each run of texts on at once, so that a task holds the pieces of one run."""

@@ -146,3 +146,13 @@ def test_repeated_insults_count_however_long_the_text():
 
 def test_toxicity_learns_from_enough_documents():
     assert toxicity.PER_CLASS >= 1500 and toxicity.CLEAN_SHARE >= 3
+
+
+def test_vocabularies_without_a_merge_order_are_refused(tmp_path):
+    path = tmp_path / "unigram.model"
+    with open(path, "wb") as file:
+        sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(["some words made up for the test"] * 9), model_writer=file,
+                                                 vocab_size=30, hard_vocab_limit=False, model_type="unigram")
+    with pytest.raises(ValueError, match="UNIGRAM"):
+        piece_transducer.bpe_model(str(path))
+    assert piece_transducer.bpe_model(piece_model())
