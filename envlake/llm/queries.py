@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.llm import (
-    decontaminate, languages, neighbours, ngram_join, piece_transducer, quality, sharding, token_counts, toxicity, warc,
+    centroids, decontaminate, languages, line_rules, neighbours, ngram_join, phrases, piece_transducer, quality, sharding,
+    token_counts, toxicity, warc,
 )
 from envlake.session import ensure_checkpoint_dir, shared_dir
 
@@ -75,3 +76,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard of near equal bytes and a slot in it for every document, equal texts together."""
     ensure_checkpoint_dir(spark)
     return sharding.shard_documents(table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words per language."""
+    ensure_checkpoint_dir(spark)
+    return phrases.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    ensure_checkpoint_dir(spark)
+    return line_rules.apply_rules(table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector after five rounds of k-means with 40 centroids."""
+    ensure_checkpoint_dir(spark)
+    return centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
