@@ -24,9 +24,9 @@ from envlake.llm.words import by_bytes
 from envlake.operators.common import broadcast_if_small
 
 MIN_COUNT, KEPT_PER_LANGUAGE, COVERED = 10, 2000, 50
-SLICE_BYTES, SLICE_WORDS = 4 << 20, 1 << 20  # of text read, and of its words counted at a time
+SLICE_BYTES, SLICE_WORDS = 1 << 20, 1 << 18  # of text read, and of its words counted at a time
 TABLE_PATHS = 1 << 15                        # a hash table with more paths bursts
-TRIE_PATHS = 1 << 22                         # a trie with more gives off half of them
+TRIE_PATHS = 1 << 20                         # a trie with more gives off half of them
 ID_BITS = 21                                 # of a word id; a task that has met more words begins anew
 RUN_ROWS = 1 << 16
 
@@ -174,6 +174,7 @@ class PhraseCounter:
             total = self.seen[np.fromiter(ids.values(), np.int64, len(ids))].sum()
             yield _run(pa.array([lang]), pa.nulls(1, pa.string()), pa.nulls(1, pa.string()), np.array([total]))
         self.__init__()
+        pa.default_memory_pool().release_unused()
 
 
 def _run(lang: pa.Array, stem: pa.Array, last: pa.Array, n: np.ndarray) -> pa.RecordBatch:
