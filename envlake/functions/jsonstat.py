@@ -20,6 +20,10 @@ _HEAD_SCHEMA = "struct<id:array<string>, size:array<bigint>, status:string, dime
 # Numeric variant types: a cell counts only when its value is a JSON number.
 _NUMERIC = "schema_of_variant({c}) RLIKE '^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)'"
 
+# True if a document is complete JSON. The parser alone stops at the end of the first value and accepts whatever
+# follows it; in an array, what follows breaks the document or displaces the element after it.
+_COMPLETE = ("try_variant_get(try_parse_json(concat('[', {c}, ',\"end of document\"]')), '$[1]', 'string') <=> 'end of document'")
+
 _CUBES_SQL = f"""
 SELECT run_id, dataset, ingested_at, v, h.id AS ids, h.size AS sizes, h.status AS status_raw,
        transform(h.size, (s, i) -> aggregate(slice(h.size, i + 2, greatest(size(h.size) - i - 1, 0)),
@@ -68,7 +72,7 @@ counts AS (
   GROUP BY c.run_id, c.dataset
 )
 SELECT c.run_id, c.dataset, c.ingested_at,
-       json_object_keys(p.payload) IS NOT NULL AS valid_json,
+       json_object_keys(p.payload) IS NOT NULL AND {_COMPLETE.format(c='p.payload')} AS valid_json,
        c.ids AS dimensions, c.sizes,
        aggregate(c.sizes, CAST(1 AS BIGINT), (a, x) -> a * x) AS cells,
        n.values_present,
@@ -84,8 +88,13 @@ _SHAPE = "struct<id:array<string>, size:array<bigint>, dimension:map<string,stru
 
 
 def is_json(payload: str = "payload") -> Column:
-    """True where a payload parses as JSON, whatever its form."""
-    return F.try_parse_json(payload).isNotNull()
+    """True where a payload is one JSON value and nothing else, whatever its form."""
+    return F.expr(_COMPLETE.format(c=payload))
+
+
+def is_json_object(payload: str = "payload") -> Column:
+    """True where a payload is one JSON object and nothing else."""
+    return F.json_object_keys(payload).isNotNull() & is_json(payload)
 
 
 def has_cube_shape(payload: str = "payload") -> Column:

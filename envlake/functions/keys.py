@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from envlake.functions import seeds
 
-KEY_PATTERN = (r"^bronze/openaq/v3/eu27/([^/]+)/([^/]+)/([^/]+)/sensor=(\d+)/page=(\d+)_(.+)_(\d{8}T\d{6}Z)\.json$")
+KEY = r"bronze/openaq/v3/eu27/([^/]+)/([^/]+)/([^/]+)/sensor=(\d+)/page=(\d+)_(.+)_(\d{8}T\d{6}Z)\.json"
+KEY_PATTERN = f"^{KEY}$"
 
 
 def hourly_object_key(iso2: Column, city_slug: Column, pollutant: Column, sensor_id: Column, page: Column,
@@ -32,6 +33,6 @@ def parse_hourly_object_key(key: Column) -> Column:
 
     return F.struct(
         part(1).alias("iso2"), part(2).alias("city_slug"), part(3).alias("pollutant"),
-        part(4).cast("bigint").alias("sensor_id"), part(5).cast("int").alias("page"), part(6).alias("run_id"),
-        F.to_timestamp(part(7), "yyyyMMdd'T'HHmmss'Z'").alias("landed_at"),
+        part(4).try_cast("bigint").alias("sensor_id"), part(5).try_cast("int").alias("page"), part(6).alias("run_id"),
+        F.try_to_timestamp(part(7), F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("landed_at"),
     )

@@ -69,7 +69,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def _csv_ready(df: DataFrame) -> DataFrame:
+def csv_ready(df: DataFrame) -> DataFrame:
     """Maps, arrays and structs become JSON text so the table fits CSV."""
     nested = (T.MapType, T.ArrayType, T.StructType)
     return df.select(*[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
@@ -88,7 +88,7 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         back = spark.read.parquet(pq)
         rows.append((name, "parquet", back.count(), len(back.columns)))
         csv = f"{out}/csv/{name}"
-        _csv_ready(table).write.mode("overwrite").option("header", True).csv(csv)
+        csv_ready(table).write.mode("overwrite").option("header", True).csv(csv)
         back = spark.read.option("header", True).option("multiLine", True).csv(csv)
         rows.append((name, "csv", back.count(), len(back.columns)))
     return spark.createDataFrame(rows, "table_name string, format string, rows_read bigint, column_count int")

@@ -7,6 +7,7 @@ run_id replaces that run's output only.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
+from envlake.functions.jsonstat import is_json_object
 from envlake.operators import geo, history, ingest, places, sensors
 from envlake.operators.common import latest_run, latest_run_overall
 from envlake.operators.silver import filter_eu_yearly
@@ -76,10 +78,12 @@ def write_hourly_bronze(spark: SparkSession, data_dir: str, run_id: str = DEFAUL
         "run_id", "iso2", "city_slug", "pollutant", "sensor_id", "page", "hour_utc", "value")
 
 
-def city_manifest(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
-    """Write one manifest per located city for the run and read them back."""
+def city_manifest(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
+                  run_day: dt.datetime = seeds.DATE_TO) -> DataFrame:
+    """Write one manifest per located city for the run and read them back; ``run_day``, midnight UTC
+    of the day of the run, ends the range of the series."""
     root = lake_root(spark, data_dir)
-    land_manifests(AirChain(spark, data_dir), run_id, root)
+    land_manifests(AirChain(spark, data_dir, date_to=run_day), run_id, root)
     return bronze.read_manifests(spark, root, run_id).select(
         "run_id", "iso2", "city", "date_from", "date_to", "chosen_sensors")
 
@@ -111,9 +115,14 @@ def openaq_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def who_documents(who: DataFrame, countries: DataFrame, run_id: str,
                   indicators: list[str] | None = None) -> DataFrame:
     """One document per indicator: its current EU yearly records (latest run), possibly empty."""
-    codes = seeds.WHO_INDICATORS if indicators is None else indicators
-    spark = who.sparkSession
-    kept = filter_eu_yearly(latest_run(who, ["indicator_code"]), countries)
+    return indicator_documents(latest_run(who, ["indicator_code"]), countries, run_id,
+                               seeds.WHO_INDICATORS if indicators is None else indicators)
+
+
+def indicator_documents(current: DataFrame, countries: DataFrame, run_id: str, codes: list[str]) -> DataFrame:
+    """One document per indicator code: its EU yearly records among the `current` ones, possibly none."""
+    spark = current.sparkSession
+    kept = filter_eu_yearly(current, countries)
     fields = [f.name for f in bronze.WHO_DOC_SCHEMA["records"].dataType.elementType.fields]
     nested = kept.groupBy("indicator_code").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("records"))
     code_df = spark.createDataFrame([(c,) for c in codes], "indicator_code string")
@@ -163,7 +172,7 @@ def eurostat_ingest_run(spark: SparkSession, data_dir: str, run_id: str = DEFAUL
     t = Tables(spark, data_dir)
     stored = store_eurostat(t, run_id, lake_root(spark, data_dir))
     return stored.select("run_id", "dataset", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-                         F.json_object_keys("payload").isNotNull().alias("valid_json"))
+                         is_json_object().alias("valid_json"))
 
 
 def ecdc_ingest_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:

@@ -9,10 +9,11 @@ import urllib.parse
 import pytest
 from pyspark.errors import PySparkException
 
-from envlake.functions import seeds
+from envlake.functions import jsonstat, seeds
 from envlake.operators import geo, quality, silver
 from envlake.operators.components import connected_components
 from envlake.plans.api_run import openaq_api_run
+from envlake.plans.dataset_run import dataset_api_run
 from envlake.sources import api, bronze, datasets, openaq
 from envlake.sources.tables import SCHEMAS
 
@@ -52,29 +53,112 @@ def test_a_series_with_a_failed_page_is_reported_and_withheld(spark, scratch_dir
     assert set(errors) == {2, 3} and "500" in errors[2] and "404" in errors[3]
 
 
-def test_a_run_over_the_api_reports_failing_cities_and_lands_the_others(spark, scratch_dir):
-    responses, root = f"{scratch_dir}/responses", f"{scratch_dir}/lake"
-    cities = spark.createDataFrame([(1, "DE", "Berlin", 1, None), (2, "DE", "Hamburg", 2, None), (3, "DE", "Bremen", 3, None),
-                                    (4, "FR", "Paris", 1, None)], SCHEMAS["city_targets"])
+PM25, NO2 = ({"id": seeds.POLLUTANTS[name]} for name in ("pm25", "no2"))
+
+
+def hour(count, day="2025-01-01"):
+    """A made-up hourly record."""
+    return {"value": 1.0, "period": {"datetimeFrom": {"utc": f"{day}T00:00:00Z"}}, "coverage": {"observedCount": count}}
+
+
+def record_series(root: str, sensor: str, count: int | None, pages: list[int], probe=(200,), last=(200,)) -> None:
+    """A made-up sensor: its first record's count, the records on each page, and the answers to the probe and the last page."""
+    record(root, "first_hour", sensor, 1, {"results": [] if count is None else [hour(count)]}, probe)
+    for page, n in enumerate(pages, 1):
+        record(root, "hourly", sensor, page, {"meta": {"found": sum(pages)}, "results": [hour(1)] * n}, last if page == len(pages) else (200,))
+
+
+@pytest.fixture()
+def service(monkeypatch, scratch_dir):
+    """A recorded service with its key set, and the cities to ask for."""
+    monkeypatch.setenv("OPENAQ_API_KEY", "made-up")
+    return {"transport": "files", "root": f"{scratch_dir}/responses", "backoff": 0.0}
+
+
+def cities(spark, *names: str):
+    return spark.createDataFrame([(k, name[:2], name[3:], k, None) for k, name in enumerate(names, 1)], SCHEMAS["city_targets"])
+
+
+def test_a_run_over_the_api_reports_failing_cities_and_lands_the_others(spark, scratch_dir, service):
+    responses, root = service["root"], f"{scratch_dir}/lake"
     record(responses, "locations", "DE", 1, {"meta": {"found": 2}, "results": [{"id": 10, "locality": "Berlin"}, {"id": 20, "locality": "Hamburg"}]})
-    pm25 = {"id": seeds.POLLUTANTS["pm25"]}
-    record(responses, "sensors", "10", 1, {"results": [{"id": 100, "parameter": pm25}, {"id": 101, "parameter": pm25}, {"id": 102, "parameter": pm25}]})
-    record(responses, "sensors", "20", 1, {"results": [{"id": 200, "parameter": pm25}]})
-
-    def hour(count):
-        return {"value": 1.0, "period": {"datetimeFrom": {"utc": "2025-01-01T00:00:00Z"}}, "coverage": {"observedCount": count}}
-    for key, count in (("100", 1), ("101", 4)):  # sensor 102's probe fails and scores 0
-        record(responses, "hourly", key, 1, {"meta": {"found": 1}, "results": [hour(count)]})
+    record(responses, "sensors", "10", 1, {"results": [{"id": 100, "parameter": PM25}, {"id": 101, "parameter": PM25}, {"id": 102, "parameter": PM25}]})
+    record(responses, "sensors", "20", 1, {"results": [{"id": 200, "parameter": PM25}]})
+    record_series(responses, "100", 1, [1])
+    record_series(responses, "101", 4, [1])
+    record_series(responses, "102", 9, [1], probe=[500])  # scores 0
+    record(responses, "first_hour", "200", 1, {"results": [hour(1)]})
     record(responses, "hourly", "200", 1, {"meta": {"found": 1500}, "results": [hour(1)] * 1000})  # page 2 is missing
-    report = openaq_api_run(cities, {"transport": "files", "root": responses}, root, "r1")
-    found = {r["status_key"]: r["status"] for r in report.collect()}
-    assert found["DE:Berlin_pm25"] == "OK: sensor 101, records=1" and found["DE:Bremen"] == seeds.STATUS_NO_LOCATIONS
-    assert found["DE:Hamburg"].startswith("ERROR: HTTP 404") and found["FR:Paris"].startswith("ERROR: HTTP 404")
-    assert set(found) == {"DE:Berlin_pm25", "DE:Berlin_no2", "DE:Bremen", "DE:Hamburg", "FR:Paris"}
+    report = openaq_api_run(cities(spark, "DE Berlin", "DE Hamburg", "DE Bremen", "FR Paris"), service, root, "r1")
+    assert {r["status_key"]: r["status"] for r in report.collect()} == {
+        "DE:Berlin_pm25": "OK: sensor 101, records=1", "DE:Berlin_no2": seeds.STATUS_NO_SENSOR, "DE:Bremen": seeds.STATUS_NO_LOCATIONS,
+        "DE:Hamburg": "ERROR: HTTP 404", "FR:Paris": "ERROR: HTTP 404"}
     assert [(r["sensor_id"], r["city_slug"]) for r in bronze.read_hourly_pages(spark, root, "r1").collect()] == [(101, "berlin")]
     assert [r["city"] for r in bronze.read_manifests(spark, root, "r1").collect()] == ["Berlin"]
 
 
+def test_a_city_keeps_what_came_before_its_failure(spark, scratch_dir, service):
+    responses, root = service["root"], f"{scratch_dir}/lake"
+    for country, station in (("AT", 1), ("BE", 2), ("BG", 3)):
+        record(responses, "locations", country, 1, {"results": [{"id": station, "name": {"AT": "Wien", "BE": "Brussels", "BG": "Sofia"}[country]}]})
+        record(responses, "sensors", str(station), 1, {"results": [{"id": station * 10, "parameter": PM25}, {"id": station * 10 + 1, "parameter": NO2}]})
+    record_series(responses, "10", 2, [1000, 3], last=[429, 429, 200])
+    record_series(responses, "11", 2, [1000, 3], last=[500])  # fails after pm25 has landed
+    record_series(responses, "20", 2, [1000, 3], last=[500])  # fails before no2
+    record_series(responses, "21", 2, [1])
+    record_series(responses, "30", None, [0])                 # an empty series
+    record_series(responses, "31", 5, [2], probe=[500])       # the only candidate wins with 0
+    targets = cities(spark, "AT Wien", "BE Brussels", "BG Sofia")
+    found = {r["status_key"]: r["status"] for r in openaq_api_run(targets, service, root, "r_2").collect()}
+    assert found == {"AT:Wien_pm25": "OK: sensor 10, records=1003", "AT:Wien": "ERROR: HTTP 500", "BE:Brussels": "ERROR: HTTP 500",
+                     "BG:Sofia_pm25": "OK: sensor 30, records=0", "BG:Sofia_no2": "OK: sensor 31, records=2"}
+    pages = bronze.read_hourly_pages(spark, root, "r_2", empty_pages=True).groupBy("sensor_id", "page").agg({"hour_utc": "count"}).collect()
+    assert sorted(map(tuple, pages)) == [(10, 1, 1000), (10, 2, 3), (30, 1, 0), (31, 1, 2)]
+    manifests = {r["city"]: {k: tuple(v) for k, v in r["chosen_sensors"].items()} for r in bronze.read_manifests(spark, root, "r_2").collect()}
+    assert manifests == {"Sofia": {"pm25": (30, 0), "no2": (31, 0)}}
+
+
+def test_a_run_does_not_start_without_a_key(spark, scratch_dir, service, monkeypatch):
+    monkeypatch.delenv("OPENAQ_API_KEY")
+    with pytest.raises(RuntimeError, match="OPENAQ_API_KEY"):
+        openaq_api_run(cities(spark, "AT Wien"), service, f"{scratch_dir}/lake")
+    assert not os.path.exists(f"{scratch_dir}/lake")
+
+
+def test_a_dataset_run_stops_at_the_first_failure(spark, scratch_dir):
+    countries = spark.createDataFrame([("PL", "POL", "Poland", "PL", True), ("US", "USA", "United States", None, False)], SCHEMAS["countries"])
+    facts = [{"Id": k, "SpatialDim": place, "TimeDimType": kind, "TimeDim": 2020} for k, (place, kind) in enumerate(
+        [("POL", "YEAR"), ("POL", "YEAR"), ("USA", "YEAR"), ("POL", "MONTH")])]
+    for code in seeds.WHO_INDICATORS:
+        record(scratch_dir, "who", code, 1, {"value": [fact | {"IndicatorCode": code} for fact in facts] if code == "AIR_10" else []})
+    first, second, *later = seeds.EUROSTAT_DATASETS
+    record(scratch_dir, "eurostat", first, 1, {"id": []})
+    record(scratch_dir, "eurostat", second, 1, {})
+    for file in os.scandir(f"{scratch_dir}/endpoint=eurostat/key={second}/page=1"):
+        with open(file.path, "w", encoding="utf-8") as out:
+            json.dump({"text": "{\"id\": []} <html>"}, out)  # made-up broken document
+    record(scratch_dir, "ecdc", "ecdc_covid", 1, [{"country": "Poland"}])
+    conf = {"transport": "files", "root": scratch_dir, "backoff": 0.0}
+    report = {(r["source"], r["dataset"]): (r["status"], r["records"]) for r in dataset_api_run(countries, conf, f"{scratch_dir}/lake", "r1").collect()}
+    assert report == {("who", code): ("stored", 2 if code == "AIR_10" else 0) for code in seeds.WHO_INDICATORS} | {
+        ("eurostat", first): ("stored", 1), ("eurostat", second): ("failed", 0)} | {("eurostat", name): ("not requested", 0) for name in later} | {
+        ("ecdc", "ecdc_covid"): ("not requested", 0)}
+    assert bronze.read_run_outcome(spark, f"{scratch_dir}/lake", "r1") == "FAILED"
+    paths = {r["dataset"]: r["paths"] for r in bronze.read_run_report(spark, f"{scratch_dir}/lake", "r1").collect()}
+    assert len(paths[first]) == 1 and paths[second] is None
+
+    for name in [second, *later]:
+        conf |= {"root": f"{scratch_dir}/whole"}
+        record(conf["root"], "eurostat", name, 1, {"id": []})
+    record(conf["root"], "eurostat", first, 1, {"id": []})
+    record(conf["root"], "ecdc", "ecdc_covid", 1, [{"country": "Poland"}, {"country": "Poland"}])
+    for code in seeds.WHO_INDICATORS:
+        record(conf["root"], "who", code, 1, {"value": []})
+    report = dataset_api_run(countries, conf, f"{scratch_dir}/lake", "r2").collect()
+    assert {r["status"] for r in report} == {"stored"} and {r["source"]: r["records"] for r in report} == {"who": 0, "eurostat": 1, "ecdc": 2}
+    assert bronze.read_run_outcome(spark, f"{scratch_dir}/lake", "r2") == "OK"
+
+
 def test_a_failed_indicator_stops_the_scan(spark, scratch_dir):
     record(scratch_dir, "who", "A", 1, {"value": [{"Id": 1}]})
     conf = {"transport": "files", "root": scratch_dir}
@@ -100,3 +184,22 @@ def test_cubes_without_a_cube_shape_are_kept_aside(spark):
     assert aside == {"short": "bad_shape", "list": "bad_shape", "cut": "invalid_json"}
     reasons = {r["row_ref"]: r["reasons"] for r in quality.cubes_quarantine(frame).collect()}
     assert reasons == {"r|good": [], "r|short": ["bad_shape"], "r|list": ["bad_shape"], "r|cut": ["invalid_json"]}
+
+
+@pytest.mark.parametrize("payload,complete", [('{"a":1}', True), (' [1, 2] ', True), ('"x"', True), ("null", True), ('{"a":1} x', False), ('{"a":1}}', False),
+                                              ('{"a":1} <html>error', False), ('{"a":1},"b":2', False), ('{"a":', False), ("", False), (None, False)])
+def test_only_whole_documents_are_json(spark, payload, complete):
+    # Made-up documents, some followed by other text.
+    frame = spark.createDataFrame([("r", "d", payload)], "run_id string, dataset string, payload string")
+    assert bool(frame.select(jsonstat.is_json()).first()[0]) == complete
+    assert frame.select(jsonstat.is_json_object()).first()[0] in ([True] if complete and payload.startswith("{") else [False, None])
+
+
+def test_a_newer_cube_with_text_behind_it_does_not_replace_a_good_one(spark):
+    good = {"id": ["geo"], "size": [1], "dimension": {"geo": {"category": {"index": {"DE": 0}}}}, "value": {"0": 1.5}}
+    rows = [("r1", "d", json.dumps(good)), ("r2", "d", json.dumps(good | {"value": {"0": 9.9}}) + " <html>error")]
+    cubes = spark.createDataFrame(rows, "run_id string, dataset string, payload string").selectExpr(
+        "*", "IF(run_id = 'r1', timestamp'2026-01-01', timestamp'2026-01-15') AS ingested_at")
+    assert [r["value"] for r in silver.silver_eurostat(cubes).collect()] == [1.5]
+    assert {r["run_id"]: r["valid_json"] for r in jsonstat.cube_envelopes(cubes).collect()} == {"r1": True, "r2": False}
+    assert {r["row_ref"]: r["reasons"] for r in quality.cubes_quarantine(cubes).collect()} == {"r1|d": [], "r2|d": ["invalid_json"]}
