@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from envlake.functions import seeds
 from envlake.functions.tasks import ship_by_value
-from envlake.operators.common import ts_lit, valid_value
+from envlake.operators.common import broadcast_if_small, ts_lit, valid_value
 
 ship_by_value(__name__)
 
@@ -313,3 +313,19 @@ def exceedance_episodes(chosen: DataFrame, levels: dict[str, float] | None = Non
             .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"),
                  F.max("mean").alias("peak_mean"))
             .drop("run_key"))
+
+
+def provider_bias(sensor_kinds: DataFrame, series: DataFrame) -> DataFrame:
+    """How far low-cost sensors read above (positive) or below reference-grade ones, per city and pollutant.
+
+    `sensor_kinds` has a city's sensors with is_monitor (true: reference-grade; null: left out), `series` one row per
+    sensor and hour. An hour counts if both kinds have a valid value, as the difference of their means."""
+    kinds = sensor_kinds.where(F.col("is_monitor").isNotNull()).select(*SERIES, "sensor_id", "is_monitor").distinct()
+    monitor = F.col("is_monitor")
+    sensors = kinds.groupBy(*SERIES).agg(F.count_if(~monitor).alias("low_cost_sensors"), F.count_if(monitor).alias("reference_sensors"))
+    hours = (valid_series(series).select("sensor_id", "hour_utc", "value").join(broadcast_if_small(kinds), "sensor_id")
+             .groupBy(*SERIES, "hour_utc").agg((F.avg(F.when(~monitor, F.col("value"))) - F.avg(F.when(monitor, F.col("value")))).alias("difference"))
+             .where(F.col("difference").isNotNull()))
+    found = hours.groupBy(*SERIES).agg(F.count("*").alias("common_hours"), F.avg("difference").alias("mean_difference"))
+    return sensors.join(found, SERIES, "left").select(
+        *SERIES, "low_cost_sensors", "reference_sensors", F.coalesce("common_hours", F.lit(0)).alias("common_hours"), "mean_difference")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envlake.operators import air_stats
+from envlake.operators import air_stats, forecast
 from envlake.operators.silver import silver_air_quality
 from envlake.operators.sensors import candidate_records
 from envlake.plans.chain import AirChain
@@ -97,3 +97,15 @@ def annual_guideline_compliance(spark: SparkSession, data_dir: str) -> DataFrame
 def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days above the daily guideline level per city and pollutant."""
     return air_stats.exceedance_episodes(AirChain(spark, data_dir).chosen)
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the last fifth of each series' days and of the day after, from earlier days only."""
+    return forecast.next_day_forecasts(air_stats.daily_means(AirChain(spark, data_dir).chosen))
+
+
+def provider_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-cost against reference-grade sensors over the hours that both kinds report."""
+    c = AirChain(spark, data_dir)
+    kinds = c.candidates.join(c.tables.stations.select("location_id", "is_monitor"), "location_id")
+    return air_stats.provider_bias(kinds, silver_air_quality(candidate_records(c.hourly, c.candidates, c.date_from, c.date_to)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envlake.functions.jsonstat import cube_envelopes as decode_envelopes
-from envlake.operators import air_stats, panel, silver, statistics
+from envlake.operators import air_stats, association, panel, silver, statistics
 from envlake.plans.chain import AirChain
 from envlake.sources.tables import Tables
 
@@ -54,3 +54,9 @@ def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_health_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation, slope and pair count of exposures against outcomes over the panel."""
     return panel.air_health_correlation(build_panel(AirChain(spark, data_dir)))
+
+
+def adjusted_health_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death rates against emissions, income, inequality and poverty within EU countries."""
+    t = Tables(spark, data_dir)
+    return association.adjusted_health_association(_cells(t), t.countries)
