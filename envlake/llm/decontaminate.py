@@ -242,4 +242,4 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, max_coverage: float
     kept = kept.withColumn("text", F.when(hit, _without("text", f"{name}.spans")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kept = kept.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return kept.select(*documents.columns)
+    return kept.drop(name)

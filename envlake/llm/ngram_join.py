@@ -250,15 +250,17 @@ def _row() -> Column:
 
 def keep_one_of_each(documents: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The first document (smallest doc_id) of every class, with all its columns; texts without words all stay."""
+    # The documents' own columns travel in one struct, so that no name can clash or needs quoting.
+    whole = documents.select(F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in documents.columns]).alias("row"))
     thin = text_sets(documents, n, similarity, recall)
     classes = _classes(documents, thin, n, similarity)
-    dropped = classes.where(~(_row() == F.col("keeper"))).select(
-        F.col("doc_id").alias("drop_id"), F.col("text_key").alias("drop_key")).distinct()
-    is_it = documents["doc_id"].eqNullSafe(F.col("drop_id")) & (F.xxhash64(documents["text"]) == F.col("drop_key"))
-    kept = documents.join(dropped, is_it, "left_anti").checkpoint()
+    dropped = classes.where(~(_row() == F.col("keeper"))).select("doc_id", "text_key").distinct()
+
+    def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, F.col("row.doc_id").eqNullSafe(keys["doc_id"]) & (F.xxhash64("row.text") == keys["text_key"]), how)
+
+    kept = among(whole, dropped, "left_anti").checkpoint()
     # a repeated row is its own copy: one of them stays
-    repeated = (thin.where(F.col("set_id").isNotNull()).groupBy("doc_id", "text_key").count().where("count > 1")
-                .select(F.col("doc_id").alias("drop_id"), F.col("text_key").alias("drop_key")))
-    is_it = kept["doc_id"].eqNullSafe(F.col("drop_id")) & (F.xxhash64(kept["text"]) == F.col("drop_key"))
-    return kept.join(repeated, is_it, "left_anti").unionByName(
-        kept.join(repeated, is_it, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated = thin.where(F.col("set_id").isNotNull()).groupBy("doc_id", "text_key").count().where("count > 1")
+    one = among(kept, repeated, "left_semi").groupBy("row.doc_id", "row.text").agg(F.any_value("row").alias("row")).select("row")
+    return among(kept, repeated, "left_anti").unionByName(one).select("row.*")

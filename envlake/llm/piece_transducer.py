@@ -1,14 +1,17 @@
-"""SentencePiece encoding and decoding with a pair-merging (BPE) vocabulary.
+"""SentencePiece encoding and decoding as a weighted transducer and its shortest path.
 
-A text becomes piece ids in three steps:
+A vocabulary is compiled into weighted arcs:
 
-* normalising: a space becomes the visible space, and one is put before the text;
-* segmentation: a search over the pieces that may start at each place, which remembers the last piece;
-* byte fallback: a character that no piece covers is written as its UTF-8 byte pieces.
+* the normaliser writes a space as the visible space and, if the vocabulary asks for it, puts one before the text;
+* a piece's arc reads its characters and writes its id;
+* byte fallback reads a character that no piece covers and writes the pieces of its UTF-8 bytes.
 
-A piece may follow another if merging the two pieces' characters by the vocabulary's merge order gives just
-these two pieces back. A segmentation is the one that pair merging gives exactly if all its neighbours pass
-this test, so the search ends at the vocabulary's own segmentation. Tests are made when first needed and kept.
+Composed with a text, the arcs form a lattice over its places, and the path of the least sum of weights gives the ids.
+In a unigram vocabulary an arc weighs the piece's negative score. In a pair-merging (BPE) vocabulary it weighs
+nothing if the piece may follow the one before it, and infinitely much if not. A piece may follow another if merging
+the two pieces' characters by the vocabulary's merge order gives just these two back; a segmentation is the one that
+pair merging gives exactly if all its neighbours pass this test. The text up to a place has one such segmentation, so
+in both kinds a place needs a single state.
 """
 
 from __future__ import annotations
@@ -28,11 +31,13 @@ from sentencepiece import sentencepiece_model_pb2
 from envlake.llm import words as W
 from envlake.llm.pieces import SPACE, gather, neighbours_in, parts, places_between
 
-#: Segmentations and tests of neighbours that a worker remembers.
+#: Segmentations and weights of neighbours that a worker remembers.
 REMEMBERED = 300_000
 RUN_BYTES = 1 << 19
 RUN_PIECES = 1 << 18
+REMEMBERED_CHARS = 64  # of a part; longer ones are worked out each time
 _NEVER = float("inf")
+_UNCOVERED = 10.0  # what an uncovered character weighs more than the heaviest piece
 _SINGLE = (1,)
 
 
@@ -60,7 +65,12 @@ class PieceTransducer:
         self.unknown = source.unk_id()
         self.sizes = sizes_by_start(self.ids)
         self.joined = neighbours_in(list(self.ids))
-        self.arcs: dict[str, bool] = {}
+        settings = sentencepiece_model_pb2.ModelProto.FromString(model)
+        self.prefix = " " if settings.normalizer_spec.add_dummy_prefix else ""
+        unigram = settings.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+        self.weights = self.rank if unigram else None
+        self.uncovered = max(self.rank.values(), default=0) + _UNCOVERED
+        self.arcs: dict[str, float] = {}
         self.paths: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -77,39 +87,44 @@ class PieceTransducer:
                 ranks[at] = rank(symbols[at] + symbols[at + 1], _NEVER)
         return symbols
 
-    def _arc(self, last: str, piece: str) -> bool:
-        """Whether `piece` may follow `last` ('' at the start)."""
+    def _neighbours(self, last: str, piece: str) -> float:
+        """The weight of `piece` behind `last` ('' at the start) by the merge order: nothing, or infinitely much."""
         if len(self.arcs) > REMEMBERED:
             self.arcs.clear()
-        found = self.arcs[f"{last}\0{piece}"] = self._merged(last + piece) == ([last, piece] if last else [piece])
-        return found
+        fits = self._merged(last + piece) == ([last, piece] if last else [piece])
+        weight = self.arcs[f"{last}\0{piece}"] = 0.0 if fits else _NEVER
+        return weight
 
     def segmentation(self, text: str) -> list[str]:
-        """The pieces, or uncovered characters, of a normalised text whose neighbours all may follow each other.
+        """The pieces, or uncovered characters, along the shortest path through a normalised text's lattice.
 
-        Depth first, long pieces first. The path to any place is the segmentation of the text before it, which
-        is unique, so a place that proved a dead end is never entered again.
+        Places are relaxed in order. No arc weighs less than nothing, so one that leads to a place already reached as
+        cheaply is passed over before its weight is worked out.
         """
-        path, at, last, total = [], 0, "", len(text)
-        tried = total + 1  # length of the piece that led to a dead end from here
-        dead, ids, arcs, sizes = set(), self.ids, self.arcs, self.sizes
-        while at < total:
+        total, ids, weights, arcs, sizes = len(text), self.ids, self.weights, self.arcs, self.sizes
+        costs, arrived = [0.0] + [_NEVER] * total, [""] * (total + 1)
+        for at in range(total):
+            cost, last = costs[at], arrived[at]
             for size in sizes.get(text[at:at + 3]) or sizes.get(text[at:at + 2], _SINGLE):
                 end = at + size
-                if size >= tried or end > total or end in dead:
+                if end > total or costs[end] <= cost:
                     continue
                 piece = text[at:end]
-                if size == 1 or piece in ids:
-                    fits = arcs.get(f"{last}\0{piece}")
-                    if fits or fits is None and self._arc(last, piece):
-                        path.append(last)
-                        last, at, tried = piece, end, total + 1
-                        break
-            else:  # step back and go on with the next shorter piece
-                dead.add(at)
-                at, tried = at - len(last), len(last)
-                last = path.pop()
-        return [*path[1:], last] if text else []
+                if size > 1 and piece not in ids:
+                    continue
+                if weights:
+                    weight = weights.get(piece, self.uncovered)
+                else:
+                    weight = arcs.get(f"{last}\0{piece}")
+                    if weight is None:
+                        weight = self._neighbours(last, piece)
+                if cost + weight < costs[end]:
+                    costs[end], arrived[end] = cost + weight, piece
+        path, at = [], total
+        while at:
+            path.append(arrived[at])
+            at -= len(arrived[at])
+        return path[::-1]
 
     def _path_ids(self, part: str) -> bytes:
         """A part's piece ids as 32-bit numbers; a character that no piece covers gives its bytes' pieces."""
@@ -121,15 +136,16 @@ class PieceTransducer:
                     numbers.append(self.ids[piece])
                 else:
                     numbers.extend([self.bytes.get(byte, self.unknown) for byte in piece.encode()] if self.bytes else [self.unknown])
-            found = self.paths[part] = numbers.tobytes()
+            found = numbers.tobytes()
+            if len(part) <= REMEMBERED_CHARS:
+                self.paths[part] = found
         return found
 
-    @staticmethod
-    def normalised(texts: pa.Array) -> pa.Array:
-        """A space before each text, and every visible space as a plain one; null and empty texts stay empty."""
+    def normalised(self, texts: pa.Array) -> pa.Array:
+        """Every visible space as a plain one, and one before each text if the vocabulary asks for it; null and empty texts stay empty."""
         texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), SPACE, " ")
         none = pa.scalar("", pa.large_string())
-        return pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(none, texts, pa.scalar(" ", pa.large_string())))
+        return pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(none, texts, pa.scalar(self.prefix, pa.large_string())))
 
     def runs(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Runs of texts of bounded size, each with its lists of piece ids."""
@@ -159,17 +175,22 @@ class PieceTransducer:
         data, ends = gather(*self.spelling, ids)
         bounds = ends[np.concatenate([[0], np.cumsum(sizes)])].tolist()
         text = data.tobytes()
-        return pa.array([None if absent else text[a:b].removeprefix(b" ").decode(errors="replace")
+        return pa.array([None if absent else text[a:b].removeprefix(self.prefix.encode()).decode(errors="replace")
                          for a, b, absent in zip(bounds, bounds[1:], rows.is_null().to_pylist())], pa.string())
 
 
-def bpe_model(path: str) -> bytes:
-    """A vocabulary file's content. Types other than BPE are refused: their pieces do not follow a merge order."""
+def vocabulary(path: str) -> bytes:
+    """A vocabulary file's content. Refused are types without weights or merge order, and normalisers that do more
+    than write spaces: their arcs are not built here, and texts would be encoded wrongly."""
     with open(path, "rb") as file:
         model = file.read()
-    kind = sentencepiece_model_pb2.ModelProto.FromString(model).trainer_spec.model_type
-    if kind != sentencepiece_model_pb2.TrainerSpec.BPE:
-        raise ValueError(f"{path} is a {sentencepiece_model_pb2.TrainerSpec.ModelType.Name(kind)} vocabulary; only BPE is supported")
+    settings = sentencepiece_model_pb2.ModelProto.FromString(model)
+    kinds = sentencepiece_model_pb2.TrainerSpec
+    if settings.trainer_spec.model_type not in (kinds.BPE, kinds.UNIGRAM):
+        raise ValueError(f"{path} is a {kinds.ModelType.Name(settings.trainer_spec.model_type)} vocabulary; only BPE and UNIGRAM are supported")
+    normaliser = settings.normalizer_spec
+    if normaliser.precompiled_charsmap or normaliser.remove_extra_whitespaces or not normaliser.escape_whitespaces or settings.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError(f"{path} has a normaliser that changes more than spaces")
     return model
 
 
@@ -185,7 +206,7 @@ def _transducer(model: bytes) -> PieceTransducer:
 
 def decoded(spark: SparkSession, model_path: str, ids: str = "piece_ids") -> Column:
     """Column: the text behind an array of piece ids; null for null."""
-    shared = spark.sparkContext.broadcast(bpe_model(model_path))  # a vocabulary file
+    shared = spark.sparkContext.broadcast(vocabulary(model_path))  # a vocabulary file
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
@@ -200,7 +221,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     A null text has no pieces and counts as given back when decoding gives the empty text. A text that
     holds the visible space character comes back with plain spaces, so `restored` is false for it.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(bpe_model(model_path))  # a vocabulary file
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary(model_path))  # a vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each run of texts on at once, so that a task holds the pieces of one run."""

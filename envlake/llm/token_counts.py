@@ -7,6 +7,8 @@ and only the lengths are kept; a part seen before is looked up.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -17,8 +19,8 @@ from envlake.llm import words as W
 from envlake.llm.pieces import neighbours_in, parts, single_spaces
 
 LIMIT = 4096
-#: Lengths of parts that a worker remembers.
-REMEMBERED = 300_000
+#: Parts whose lengths a worker remembers, and the most characters of such a part.
+REMEMBERED, REMEMBERED_CHARS = 300_000, 64
 RUN_BYTES = 2 << 20
 
 
@@ -38,9 +40,10 @@ class TokenCounter:
             distinct, codes, offsets = parts(raw, rows, cuts, cuts + 1)
             if len(self.lengths) > REMEMBERED:
                 self.lengths = {}
-            new = [part for part in distinct if part not in self.lengths]
-            self.lengths.update(zip(new, map(len, self.processor.encode(new, num_threads=1))))
-            lengths = np.fromiter(map(self.lengths.__getitem__, distinct), np.int64, len(distinct))
+            new = [k for k, part in enumerate(distinct) if part not in self.lengths]
+            lengths = np.fromiter(map(self.lengths.get, distinct, itertools.repeat(0)), np.int64, len(distinct))
+            lengths[new] = [len(tokens) for tokens in self.processor.encode([distinct[k] for k in new], num_threads=1)]
+            self.lengths.update((distinct[k], int(lengths[k])) for k in new if len(distinct[k]) <= REMEMBERED_CHARS)
             out.append(W.row_sums(lengths[codes], offsets))
         return np.concatenate(out)
 

@@ -68,7 +68,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
         _record(F.lit("request"), name("b"), F.concat(together, http("request")), request),
         _record(F.when(F.col("revisit"), F.lit("revisit")).otherwise(F.lit("response")), name("a"), F.concat(common, digest, profile, http("response")), answer),
         _record(F.lit("metadata"), name("c"), F.concat(together, F.lit(f"Content-Type: application/warc-fields{_END}")),
-                _line("page-id", F.col("page_id").cast("string"))))
+                F.concat(_line("page-id", F.col("page_id").cast("string")), F.when(F.col("revisit"), F.concat(
+                    _line("revisited-page-id", F.col("first_id").cast("string")),
+                    _line("revisited-bytes", F.octet_length("html").cast("string")))).otherwise(""))))
     # a record ends in two line ends, which is what the text writer puts behind every row
     captures.select(F.explode(records).alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip").option(
         "maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(path)
@@ -127,19 +129,17 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 def assemble(records: DataFrame) -> DataFrame:
     """One row per capture: record_id, target_uri, and structs response, request, metadata, revisits.
 
-    Requests and metadata find their response through concurrent_to; a missing one is null. `revisits` is the
-    page-id field of the smallest-numbered response with a revisit's payload digest, with the payload's size.
+    Requests and metadata find their response through concurrent_to; a missing one is null. `revisits` has the page
+    that a revisit stands for and its payload's size, as the capture's own metadata gives them; null for a response.
     """
     answers = records.where(F.col("kind").isin("response", "revisit"))
     side = lambda kind, *columns: (records.where(F.col("kind") == kind).select(
         F.col("concurrent_to").alias("record_id"), F.struct("record_id", *columns).alias(kind)))
     captures = (answers.select("record_id", "target_uri", F.struct("kind", "payload_digest", "payload_bytes", "payload").alias("response"))
                 .join(side("request", "target_uri"), "record_id", "left").join(side("metadata", "fields"), "record_id", "left"))
-    page = F.col("metadata.fields")["page-id"].cast("bigint")
-    originals = (captures.where("response.kind = 'response'").groupBy(F.col("response.payload_digest").alias("digest"))
-                 .agg(F.min(F.struct(page.alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"))).alias("revisits")))
-    revisited = F.when(F.col("response.kind") == "revisit", F.col("response.payload_digest"))
-    return captures.join(originals, revisited == F.col("digest"), "left").drop("digest")
+    field = lambda name: F.col("metadata.fields")[name].try_cast("bigint")
+    revisits = F.struct(field("revisited-page-id").alias("page_id"), field("revisited-bytes").alias("payload_bytes"))
+    return captures.withColumn("revisits", F.when(F.col("response.kind") == "revisit", revisits))
 
 
 def archived_pages(pages: DataFrame, path: str, min_bytes: int = 0) -> DataFrame:

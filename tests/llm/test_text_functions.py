@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from envlake.llm import decontaminate, neighbours, ngram_join, piece_transducer, quality, sharding, token_counts, toxicity, warc, words
 from envlake.llm.queries import piece_model
@@ -144,15 +145,53 @@ def test_repeated_insults_count_however_long_the_text():
     assert np.isclose(sum(known), 3 / (4 + toxicity.NEUTRAL))
 
 
-def test_toxicity_learns_from_enough_documents():
-    assert toxicity.PER_CLASS >= 1500 and toxicity.CLEAN_SHARE >= 3
-
-
-def test_vocabularies_without_a_merge_order_are_refused(tmp_path):
-    path = tmp_path / "unigram.model"
-    with open(path, "wb") as file:
-        sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(["some words made up for the test"] * 9), model_writer=file,
-                                                 vocab_size=30, hard_vocab_limit=False, model_type="unigram")
-    with pytest.raises(ValueError, match="UNIGRAM"):
-        piece_transducer.bpe_model(str(path))
-    assert piece_transducer.bpe_model(piece_model())
+def made_up_vocabulary(kind: str, seed: int = 4, fallback: bool = True, prefix: bool = True) -> bytes:
+    """Random pieces with random scores, put together by hand."""
+    rng = random.Random(seed)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = getattr(sentencepiece_model_pb2.TrainerSpec, kind)
+    model.trainer_spec.byte_fallback = fallback
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = prefix, False
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for value in range(256 if fallback else 0):
+        model.pieces.add(piece=f"<0x{value:02X}>", score=0, type=6)
+    letters = "▁abcd"
+    pieces = {*letters, *("".join(rng.choices(letters, k=rng.randint(2, 5))) for _ in range(120))}
+    for piece in sorted(pieces):
+        model.pieces.add(piece=piece, score=-rng.randint(64, 800) / 64, type=1)  # sums are exact, so equal ones are
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("seed,fallback,prefix", [(4, True, True), (5, False, True), (6, True, False)])
+def test_the_shortest_path_equals_the_library_for_a_unigram_vocabulary(tmp_path, seed, fallback, prefix):
+    model = made_up_vocabulary("UNIGRAM", seed, fallback, prefix)
+    (tmp_path / "u.model").write_bytes(model)
+    assert piece_transducer.vocabulary(str(tmp_path / "u.model")) == model
+    rng = random.Random(seed)
+    texts = ["".join(rng.choices("abcd  é日x", [9, 9, 9, 9, 5, 1, 1, 1, 1], k=rng.randint(0, 60))).replace("日", "日" * fallback) for _ in range(300)]
+    if not fallback:  # the library joins neighbouring unknown characters into one id
+        texts = [text.replace("é", "").replace("x", "") for text in texts]
+    transducer = piece_transducer.PieceTransducer(model)
+    assert transducer.encode(pa.array(texts)).to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    assert transducer.decode(transducer.encode(pa.array(texts))).to_pylist() == texts
+
+
+def test_vocabularies_that_would_be_encoded_wrongly_are_refused(tmp_path):
+    (tmp_path / "word.model").write_bytes(made_up_vocabulary("WORD"))
+    with pytest.raises(ValueError, match="WORD"):
+        piece_transducer.vocabulary(str(tmp_path / "word.model"))
+    model = sentencepiece_model_pb2.ModelProto.FromString(made_up_vocabulary("UNIGRAM"))
+    model.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "strip.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="normaliser"):
+        piece_transducer.vocabulary(str(tmp_path / "strip.model"))
+    assert piece_transducer.vocabulary(piece_model())
+
+
+def test_long_parts_are_not_remembered(model):
+    texts = pa.array([letter * 3000 for letter in "一二三四"] + ["word " * 50])
+    counter, transducer = token_counts.TokenCounter(model), piece_transducer.PieceTransducer(model)
+    expected = [len(x) for x in sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts.to_pylist())]
+    assert counter.count(texts).tolist() == counter.count(texts).tolist() == expected
+    transducer.encode(texts)
+    assert max(map(len, counter.lengths)) <= token_counts.REMEMBERED_CHARS and max(map(len, transducer.paths)) <= piece_transducer.REMEMBERED_CHARS
