@@ -329,3 +329,32 @@ def provider_bias(sensor_kinds: DataFrame, series: DataFrame) -> DataFrame:
     found = hours.groupBy(*SERIES).agg(F.count("*").alias("common_hours"), F.avg("difference").alias("mean_difference"))
     return sensors.join(found, SERIES, "left").select(
         *SERIES, "low_cost_sensors", "reference_sensors", F.coalesce("common_hours", F.lit(0)).alias("common_hours"), "mean_difference")
+
+
+def air_quality_direction(monthly: DataFrame, significant: float = 1.96) -> DataFrame:
+    """Whether each series gets better or worse over the years: the seasonal Mann-Kendall test and Sen's slope.
+
+    Monthly means (rounded to 6 decimals) are compared with the same month of other years only, which takes the
+    seasons out. A month of the calendar has at most one mean per year, so a series has few pairs."""
+    months = monthly.select(*SERIES, F.month("month").alias("season"), F.year("month").alias("year"), F.round("mean", 6).alias("mean"))
+    seasons = months.groupBy(*SERIES, "season").agg(F.array_sort(F.collect_list(F.struct("year", "mean"))).alias("means"), F.count("*").alias("n"))
+    later = F.flatten(F.transform("means", lambda a: F.transform(
+        F.filter("means", lambda b: b["year"] > a["year"]),
+        lambda b: F.struct(((b["mean"] - a["mean"]) / (b["year"] - a["year"])).alias("change"), F.signum(b["mean"] - a["mean"]).alias("sign")))))
+    values = F.transform("means", lambda m: m["mean"])
+    ties = F.aggregate(F.array_distinct(values), F.lit(0).cast("bigint"), lambda total, value: total + _tie_term(
+        F.size(F.filter(values, lambda other: other == value)).cast("bigint")))
+    per_season = seasons.select(*SERIES, later.alias("pairs"), (_tie_term(F.col("n")) - ties).alias("v18"))
+    series = per_season.groupBy(*SERIES).agg(F.flatten(F.collect_list("pairs")).alias("pairs"), (F.sum("v18") / 18).alias("v"))
+    changes = F.sort_array(F.transform("pairs", lambda pair: pair["change"]))
+    n = F.size("pairs")
+    score = F.aggregate("pairs", F.lit(0.0), lambda total, pair: total + pair["sign"])
+    found = series.select(*SERIES, "v", n.cast("bigint").alias("pairs"), score.alias("s"),
+                          ((F.get(changes, F.floor((n - 1) / 2).cast("int")) + F.get(changes, F.floor(n / 2).cast("int"))) / 2).alias("yearly_change"))
+    z = F.when(F.col("v") > 0, (F.col("s") - F.signum("s")) / F.sqrt("v"))
+    return found.withColumn("z", z).select(*SERIES, "pairs", "yearly_change", "z", F.when(F.col("z") > significant, "worse").when(
+        F.col("z") < -significant, "better").otherwise("unclear").alias("direction"))
+
+
+def _tie_term(n: Column) -> Column:
+    return n * (n - 1) * (2 * n + 5)

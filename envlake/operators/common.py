@@ -75,3 +75,17 @@ def latest_run_overall(df: DataFrame) -> DataFrame:
         .select(F.col("_latest.run_id").alias("run_id"))
     )
     return df.join(F.broadcast(run), "run_id", "left_semi")
+
+
+def distinct_numbers(rows: DataFrame, keys: list[str], number: str, *measures: Column) -> DataFrame:
+    """Rows per `keys` and 64 neighbouring values of `number` (an SQL expression, whole and not negative): `_n`, the
+    distinct values among them, and the measures.
+
+    The values are bits of a 64-bit integer, so re-delivered ones fold away in a hash aggregate before the shuffle,
+    which carries up to 64 times fewer rows than a distinct count, and sums of `_n` are exact."""
+    bits = F.expr(f"bit_or(shiftleft(1L, CAST(({number}) % 64 AS int)))").alias("_bits")
+    return (rows.groupBy(*keys, F.expr(f"({number}) div 64").alias("_word")).agg(bits, *measures)
+            .withColumn("_n", F.bit_count("_bits").cast("bigint")).drop("_word", "_bits"))
+
+
+HOUR_NUMBER = "unix_seconds(hour_utc) div 3600"

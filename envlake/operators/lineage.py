@@ -13,41 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
-from envlake.operators.common import in_range
+from envlake.operators.common import HOUR_NUMBER, distinct_numbers, in_range
+
 
 def _one_hour():
     return F.expr("INTERVAL 1 HOUR")
 
 
 def run_summary(hourly: DataFrame) -> DataFrame:
-    """Per run: first ingestion time, rows, sensors, sensor-hours, hour span and repeated rows.
-
-    Two levels: per (run, sensor) first, whose distinct counts add up to the run's.
-    """
-    per_sensor = hourly.groupBy("run_id", "sensor_id").agg(
-        F.min("ingested_at").alias("ing"), F.count("*").alias("rows"),
-        F.count_distinct("hour_utc").alias("hours"), F.count_distinct("record_ord").alias("ords"),
-        F.min("hour_utc").alias("lo"), F.max("hour_utc").alias("hi"),
-    )
+    """Per run: first ingestion time, rows, sensors, sensor-hours, hour span and repeated rows."""
+    series, rows = ["run_id", "sensor_id"], F.sum("rows").alias("rows")
+    hours = distinct_numbers(hourly, series, HOUR_NUMBER, F.min("ingested_at").alias("ing"), F.count("*").alias("rows"),
+                             F.min("hour_utc").alias("lo"), F.max("hour_utc").alias("hi"))
+    per_sensor = hours.groupBy(*series).agg(F.min("ing").alias("ing"), rows, F.sum("_n").alias("hours"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    positions = distinct_numbers(hourly, series, "record_ord").groupBy("run_id").agg(F.sum("_n").alias("ords"))
     return per_sensor.groupBy("run_id").agg(
-        F.min("ing").alias("ingested_at"), F.sum("rows").alias("rows"), F.count("*").alias("sensors"),
+        F.min("ing").alias("ingested_at"), rows, F.count("*").alias("sensors"),
         F.sum("hours").alias("sensor_hours"), F.min("lo").alias("first_hour"), F.max("hi").alias("last_hour"),
-        (F.sum("rows") - F.sum("ords")).alias("repeated_rows"),
-    )
+    ).join(positions, "run_id").withColumn("repeated_rows", F.col("rows") - F.col("ords")).drop("ords")
 
 
 def page_integrity(hourly: DataFrame) -> DataFrame:
     """(run, sensor) series with missing pages, holes in record positions or repeated records."""
-    per = hourly.groupBy("run_id", "sensor_id").agg(
-        F.max("page").alias("pages"),
-        F.count_distinct(F.when(F.col("page") >= 1, F.col("page"))).alias("n_pages"),
-        F.max("record_ord").alias("max_ord"), F.count_distinct("record_ord").alias("n_ords"),
-        F.count("*").alias("rows"),
-    )
+    series = ["run_id", "sensor_id"]
+    pages = (distinct_numbers(hourly.where("page >= 1"), series, "page").groupBy(*series)
+             .agg(F.sum("_n").alias("n_pages")))
+    records = (distinct_numbers(hourly, series, "record_ord", F.max("page").alias("last"), F.max("record_ord").alias("ord"), F.count("*").alias("n_rows"))
+               .groupBy(*series).agg(F.max("last").alias("pages"), F.max("ord").alias("max_ord"), F.sum("_n").alias("n_ords"), F.sum("n_rows").alias("rows")))
     return (
-        per.select(
-            "run_id", "sensor_id", "pages",
-            (F.col("pages") - F.col("n_pages")).cast("bigint").alias("missing_pages"),
+        records.join(pages, series, "left").select(
+            *series, "pages", (F.col("pages") - F.coalesce("n_pages", F.lit(0))).cast("bigint").alias("missing_pages"),
             (F.col("max_ord") + 1 - F.col("n_ords")).alias("ord_holes"),
             (F.col("rows") - F.col("n_ords")).alias("repeated_rows"),
         )

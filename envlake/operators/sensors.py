@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
-from envlake.operators.common import broadcast_if_small, in_range, pollutant_seed
+from envlake.operators.common import HOUR_NUMBER, broadcast_if_small, distinct_numbers, in_range, pollutant_seed
 from envlake.operators.silver import silver_air_quality
 
 CANDIDATE_COLUMNS = ["iso2", "city", "pollutant", "sensor_id", "location_ord", "sensor_ord"]
@@ -49,12 +49,11 @@ def sensor_coverage_hours(candidates: DataFrame, hourly: DataFrame, date_from: d
                           date_to: dt.datetime = seeds.DATE_TO) -> DataFrame:
     """Distinct hours in range per candidate sensor, 0 when it has none.
 
-    ``count(DISTINCT hour_utc)`` is planned as a partial aggregate on (sensor_id, hour_utc)
-    before the shuffle, so a sensor whose hours are re-delivered by every run is folded map-side.
+    Hours are counted as bits, so a sensor whose hours are re-delivered by every run is folded map-side.
     """
     hours = (
-        candidate_records(hourly, candidates, date_from, date_to)
-        .groupBy("sensor_id").agg(F.count_distinct("hour_utc").alias("hours"))
+        distinct_numbers(candidate_records(hourly, candidates, date_from, date_to), ["sensor_id"], HOUR_NUMBER)
+        .groupBy("sensor_id").agg(F.sum("_n").alias("hours"))
     )
     return (
         candidates.join(hours, "sensor_id", "left")
@@ -68,16 +67,13 @@ def sensor_coverage_first_record(candidates: DataFrame, hourly: DataFrame, date_
     """Observed count of each candidate's first record in range, null read as 0, 0 when none.
 
     The first record is at the smallest hour_utc; among rows at that hour the latest
-    ingested_at, then the greatest run_id, then the smallest record_ord. Two aggregates: the first
-    hour per sensor, then the best row at that hour (a join on one row per sensor).
+    ingested_at, then the greatest run_id, then the smallest record_ord: one aggregate, the maximum
+    of these in order.
     """
-    rows = candidate_records(hourly, candidates, date_from, date_to)
-    first_hour = rows.groupBy("sensor_id").agg(F.min("hour_utc").alias("hour_utc"))
     first = (
-        rows.join(first_hour, ["sensor_id", "hour_utc"], "left_semi")
-        .groupBy("sensor_id")
-        .agg(F.max(F.struct("ingested_at", "run_id", (-F.col("record_ord")).alias("neg_ord"),
-                            F.col("observed_count"))).alias("w"))
+        candidate_records(hourly, candidates, date_from, date_to).groupBy("sensor_id")
+        .agg(F.max(F.struct((-F.unix_micros("hour_utc")).alias("neg_hour"), "ingested_at", "run_id",
+                            (-F.col("record_ord")).alias("neg_ord"), "observed_count")).alias("w"))
         .select("sensor_id", F.coalesce("w.observed_count", F.lit(0)).alias("first_count"))
     )
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envlake.operators import air_stats, forecast
+from envlake.operators import air_stats, burden, forecast, silver
 from envlake.operators.silver import silver_air_quality
 from envlake.operators.sensors import candidate_records
 from envlake.plans.chain import AirChain
@@ -109,3 +109,14 @@ def provider_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     c = AirChain(spark, data_dir)
     kinds = c.candidates.join(c.tables.stations.select("location_id", "is_monitor"), "location_id")
     return air_stats.provider_bias(kinds, silver_air_quality(candidate_records(c.hourly, c.candidates, c.date_from, c.date_to)))
+
+
+def air_quality_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each selected city's air gets better or worse, seasons taken out."""
+    return air_stats.air_quality_direction(air_stats.monthly_trends(AirChain(spark, data_dir).chosen))
+
+
+def attributable_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per country and year due to fine particles above the guideline level."""
+    c = AirChain(spark, data_dir)
+    return burden.attributable_deaths(air_stats.country_year_exposure(c.chosen), silver.silver_who(c.tables.who_records, c.tables.countries))

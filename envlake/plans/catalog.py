@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envlake.functions.documents import document_fields
+from envlake.functions.jsonstat import is_json
 from envlake.plans import ingest
 from envlake.session import lake_root
 from envlake.sources import bronze
+from envlake.sources.tables import Tables
 
 
 def catalog_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +43,19 @@ def catalog_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.city_manifest(spark, data_dir).count()
     ingest.write_dataset_bronze(spark, data_dir).count()
     return catalog_bronze_tables(spark, root)
+
+
+def catalog_documents_of(cubes: DataFrame, view: str = "eurostat_documents") -> DataFrame:
+    """(dataset, path, type, documents): the fields inside the valid JSON payloads of each dataset.
+
+    Registers the documents as a view, whose column ``document`` SQL reads by field, such as
+    ``document:dimension.geo.category``."""
+    valid = cubes.where(is_json())
+    valid.select("dataset", "run_id", F.try_parse_json("payload").alias("document")).createOrReplaceTempView(view)
+    return (valid.select("dataset", F.explode(document_fields()).alias("field")).select("dataset", "field.*")
+            .groupBy("dataset", "path", "type").agg(F.count("*").alias("documents")))
+
+
+def catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types inside all landed Eurostat documents."""
+    return catalog_documents_of(Tables(spark, data_dir).eurostat_cubes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from envlake.functions.jsonstat import cube_envelopes as decode_envelopes
-from envlake.operators import air_stats, association, panel, silver, statistics
+from envlake.operators import air_stats, association, burden, panel, silver, statistics
 from envlake.plans.chain import AirChain
 from envlake.sources.tables import Tables
 
@@ -60,3 +60,9 @@ def adjusted_health_association(spark: SparkSession, data_dir: str) -> DataFrame
     """Death rates against emissions, income, inequality and poverty within EU countries."""
     t = Tables(spark, data_dir)
     return association.adjusted_health_association(_cells(t), t.countries)
+
+
+def excess_respiratory_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths from respiratory diseases against their level before the pandemic, beside COVID deaths."""
+    t = Tables(spark, data_dir)
+    return burden.excess_respiratory_deaths(_cells(t), silver.silver_ecdc(t.ecdc_weekly, t.countries), t.countries)
