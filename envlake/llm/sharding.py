@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,9 +84,10 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     sizes = thin.groupBy("h1", "h2", "size").count().select(
         "h1", "h2", (F.col("size") * F.col("count")).alias("group_size"), F.pmod("h1", F.lit(_SPREAD)).alias("slice"),
         F.struct("h1", "h2").alias("tie")).checkpoint()
-    table = [(row["group_size"], row["count"]) for row in sizes.groupBy("group_size").count().collect()]
-    runs = documents.sparkSession.createDataFrame(
-        schedule(table, shards) or [], "group_size bigint, first bigint, last bigint, shard int")
+    table = sizes.groupBy("group_size").count().toArrow()
+    dealt = np.array(schedule(list(zip(*(column.to_pylist() for column in table.columns))), shards), np.int64).reshape(-1, 4)
+    runs = documents.sparkSession.createDataFrame(pa.table(dict(zip(("group_size", "first", "last", "shard"), dealt.T)))).withColumn(
+        "shard", F.col("shard").cast("int"))
     groups = (numbered(sizes, F.col("group_size"), "number").join(runs, "group_size")
               .where(F.col("number").between(F.col("first"), F.col("last"))).select("h1", "h2", "shard"))
     placed = thin.join(groups, ["h1", "h2"]).withColumn("slice", F.pmod(F.xxhash64("tie"), F.lit(_SPREAD)))
