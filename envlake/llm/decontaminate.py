@@ -218,7 +218,9 @@ def _n_hit(name: str):
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every document's words, hit words and items found in it. Repeated rows stay repeated."""
+    """Every document's words, hit words and items found in it. Repeated rows stay repeated.
+
+    An empty table of documents gives no rows; an empty benchmark hits nothing."""
     found = find_hits(documents.select("doc_id", "text"), benchmark, name="hits")
     return found.select("doc_id", "hits.n_words", _n_hit("hits").alias("n_hit"),
                         F.size("hits.items").cast("bigint").alias("n_items"),

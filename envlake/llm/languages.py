@@ -138,7 +138,10 @@ def language(spark: SparkSession, model: LanguageModel, text: str = "text") -> C
 
 
 def detect_languages(documents: DataFrame) -> DataFrame:
-    """Every document's main language: doc_id, held_out, lang_pred, score, shares. Repeated rows stay repeated."""
+    """Every document's main language: doc_id, held_out, lang_pred, score, shares.
+
+    Of equally large shares the first language in alphabetical order is the main one. Repeated rows stay repeated; an
+    empty table gives no rows."""
     model = train(documents)
     found = documents.select("doc_id", language(documents.sparkSession, model).alias("found"))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "found.*")

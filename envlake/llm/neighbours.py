@@ -185,7 +185,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, nearest: int = N
     Score is the inner product in double precision; ties go to the smaller vec_id. Every other row is a
     candidate. A query gets fewer rows only if there are fewer candidates. Vectors that are null, zero, or
     have null or non-finite components take no part, nor do null ids or vectors of another length than most.
-    An id that occurs twice counts once, with the smallest of its vectors.
+    An id that occurs twice counts once, with the smallest of its vectors. An empty table gives no rows.
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)

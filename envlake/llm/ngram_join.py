@@ -226,7 +226,7 @@ def near_duplicates(documents: DataFrame, n: int = WORDS, similarity: float = SI
 
     class_id is the smallest doc_id of all documents connected by links; n_links is how many other documents
     have an n-gram set at least `similarity` alike, exact copies included. A text without words (null, empty
-    or only signs) is linked to nothing. Repeated rows count as copies of each other.
+    or only signs) is linked to nothing. Repeated rows count as copies of each other. An empty table gives no rows.
     """
     thin = text_sets(documents, n, similarity, recall)
     return _classes(documents, thin, n, similarity).select("doc_id", "class_id", "n_links")

@@ -219,7 +219,8 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     """doc_id, piece_ids, n_pieces and whether decoding gives the text back, for every document.
 
     A null text has no pieces and counts as given back when decoding gives the empty text. A text that
-    holds the visible space character comes back with plain spaces, so `restored` is false for it.
+    holds the visible space character comes back with plain spaces, so `restored` is false for it. An empty table
+    gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary(model_path))  # a vocabulary file
 

@@ -73,7 +73,7 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Returns doc_id, size (bytes of the text plus 1), text_crc32, law, shard, slot (0 to the shard's rows
     less 1) and grown_shard (null: only key-based shards can grow in place). Null texts count as one group
-    of rows of size 1, apart from empty texts. Repeated rows stay repeated. Texts are told apart by their
+    of rows of size 1, apart from empty texts. Repeated rows stay repeated; an empty table gives no rows. Texts are told apart by their
     length and 128 bits of hashes; only these travel.
     """
     thin = documents.select(

@@ -67,7 +67,8 @@ def token_count(spark: SparkSession, model_path: str, text: str = "text") -> Col
 
 
 def count_tokens(documents: DataFrame, model_path: str, limit: int = LIMIT) -> DataFrame:
-    """doc_id, n_bytes, n_tokens and over_limit of every document; a null text counts as empty."""
+    """doc_id, n_bytes, n_tokens and over_limit of every document; a null text counts as empty,
+    and an empty table gives no rows."""
     counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                                token_count(documents.sparkSession, model_path).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -143,7 +143,7 @@ def assemble(records: DataFrame) -> DataFrame:
 
 
 def archived_pages(pages: DataFrame, path: str, min_bytes: int = 0) -> DataFrame:
-    """Write the pages to archives under `path`, read them back, and describe each page's capture."""
+    """Write the pages to archives under `path`, read them back, and describe each page's capture; none for an empty table."""
     write_archives(pages, path, min_bytes)
     captures = assemble(read_records(pages.sparkSession, path, payloads=False))
     return captures.select(

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -100,6 +101,11 @@ def test_shards_hold_equal_texts_together_and_number_their_rows(documents):
     assert len(rows) == documents.count()
     for shard in range(4):
         assert sorted(r["slot"] for r in rows if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in rows)))
+    texts = {r["doc_id"]: r["text"] for r in documents.collect()}
+    assert all((r["size"], r["text_crc32"]) == (len((texts[r["doc_id"]] or "").encode()) + 1, None if texts[r["doc_id"]] is None else zlib.crc32(
+        texts[r["doc_id"]].encode())) for r in rows if r["doc_id"] is not None)
+    loads = [sum(r["size"] for r in rows if r["shard"] == shard) for shard in range(4)]
+    assert sorted(loads)[2] - min(loads) <= 6 * 500  # but for one very long text, no further apart than the largest group
     place = {r["doc_id"]: r["shard"] for r in rows}
     assert len({place[k] for k in (0, 20, 21, 22, 23, 24)}) == 1 and place[38] == place[39]
 
@@ -189,7 +195,7 @@ def test_empty_tables_give_empty_results(spark, documents, labels):
 
 
 @pytest.mark.parametrize("job, column, target, threshold", [
-    (queries.toxicity_scores, "score", "toxic", 0.75), (queries.quality_scores, "score", "quality", 0.95)])
+    (queries.toxicity_scores, "score", "toxic", 0.9), (queries.quality_scores, "score", "quality", 0.95)])
 def test_held_out_documents_are_ranked_by_their_label(spark, job, column, target, threshold):
     folder = data_dir("sf0.1")
     rows = job(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").where("held_out").toPandas()
