@@ -54,19 +54,15 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.colocated_station_groups(Tables(spark, data_dir).stations)
 
 
-def land_hourly(c: AirChain, run_id: str, root: str, failed: DataFrame | None = None) -> str:
+def land_hourly(c: AirChain, run_id: str, root: str) -> str:
     pages = ingest.landed_pages(c.chosen_first_record, ingest.city_slugs(c.selected), run_id)
-    if failed is not None:
-        pages = pages.join(failed.select("iso2", "city_slug"), ["iso2", "city_slug"], "left_anti")
     return bronze.write_hourly_pages(pages, root, run_id)
 
 
-def land_manifests(c: AirChain, run_id: str, root: str, failed: DataFrame | None = None) -> str:
+def land_manifests(c: AirChain, run_id: str, root: str) -> str:
     slugs = ingest.city_slugs(c.selected)
     manifests = ingest.city_manifests(c.matches, c.winners_first_record, run_id, c.date_from, c.date_to).join(
         slugs, ["iso2", "city"])
-    if failed is not None:
-        manifests = manifests.join(failed.select("iso2", "city"), ["iso2", "city"], "left_anti")
     return bronze.write_manifests(manifests, root, run_id)
 
 
@@ -88,21 +84,12 @@ def city_manifest(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_
         "run_id", "iso2", "city", "date_from", "date_to", "chosen_sensors")
 
 
-def openaq_run(c: AirChain, run_id: str, root: str, errors: DataFrame | None = None) -> DataFrame:
-    """The whole air-quality run: land the winners' series, write the manifests, report.
-
-    ``errors`` (iso2, city, message) lists cities whose processing failed; they are reported as
-    errors and land nothing, while the other cities continue.
-    """
-    failed = None
-    if errors is not None:
-        failed = errors.join(ingest.city_slugs(c.selected), ["iso2", "city"])
-    land_hourly(c, run_id, root, failed)
-    land_manifests(c, run_id, root, failed)
-    report = ingest.run_report(places.cities_without_locations(c.selected, c.matches),
-                               sensors.missing_pollutants(c.matches, c.candidates), c.winners_first_record,
-                               c.hourly, errors)
-    return report
+def openaq_run(c: AirChain, run_id: str, root: str) -> DataFrame:
+    """The whole air-quality run over landed records: land the winners' series, write the manifests, report."""
+    land_hourly(c, run_id, root)
+    land_manifests(c, run_id, root)
+    return ingest.run_report(places.cities_without_locations(c.selected, c.matches),
+                             sensors.missing_pollutants(c.matches, c.candidates), c.winners_first_record, c.hourly)
 
 
 def openaq_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
