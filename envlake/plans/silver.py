@@ -10,6 +10,7 @@ from envlake.operators import silver, statistics
 from envlake.session import lake_root
 from envlake.sources.lake import read_table, write_table
 from envlake.sources.tables import Tables
+from envlake.streaming.versions import listing
 
 SILVER_AIR_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.LongType()), T.StructField("hour_utc", T.TimestampType()),
@@ -23,10 +24,27 @@ def silver_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{lake_root(spark, data_dir)}/silver/{table}"
 
 
+def withdrawn_runs(spark: SparkSession, path: str) -> list[str]:
+    """Runs that the hourly silver table at `path` leaves out."""
+    noted = f"{path}_withdrawn"
+    return [r["run_id"] for r in spark.read.schema("run_id string").parquet(noted).distinct().collect()] if listing(spark, noted) else []
+
+
+def write_withdrawal(spark: SparkSession, path: str, run_id: str) -> None:
+    """Note beside the hourly silver table at `path` that it leaves the run out from now on."""
+    if run_id not in withdrawn_runs(spark, path):
+        spark.createDataFrame([(run_id,)], "run_id string").write.mode("append").parquet(f"{path}_withdrawn")
+
+
+def accepted_records(hourly: DataFrame, withdrawn: list[str]) -> DataFrame:
+    return hourly.where(~F.col("run_id").isin(withdrawn)) if withdrawn else hourly
+
+
 def build_silver_air_quality(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Rebuild the hourly silver table, partitioned by month of hour_utc, and read it back."""
+    """Rebuild the hourly silver table, partitioned by month of hour_utc, and read it back; withdrawn runs stay out."""
     path = path or silver_path(spark, data_dir, "air_quality")
-    rows = silver.silver_air_quality(Tables(spark, data_dir).hourly_records).withColumn("month", F.trunc("hour_utc", "month"))
+    hourly = accepted_records(Tables(spark, data_dir).hourly_records, withdrawn_runs(spark, path))
+    rows = silver.silver_air_quality(hourly).withColumn("month", F.trunc("hour_utc", "month"))
     # Few files per month, large months over several tasks; sorted by sensor for min/max pruning. Range
     # partitioning would sample its input first, and so fold the raw records twice.
     write_table(rows.hint("rebalance", "month").sortWithinPartitions("month", "sensor_id"), path, ["month"])
