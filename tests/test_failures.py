@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import urllib.parse
@@ -33,9 +34,10 @@ def test_components_of_stars_rings_and_single_links(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
-def record(root: str, endpoint: str, key: str, page: int, body, statuses=(200,)) -> None:
-    """Write a made-up response of a service."""
-    folder = f"{root}/endpoint={endpoint}/key={urllib.parse.quote(key, safe='')}/page={page}"
+def record(root: str, endpoint: str, key: str, page: int, body, statuses=(200,), since: str | None = None) -> None:
+    """Write a made-up response of a service, on request for the part of a series from `since` on."""
+    part = f"/from={since}" if since else ""
+    folder = f"{root}/endpoint={endpoint}/key={urllib.parse.quote(key, safe='')}{part}/page={page}"
     os.makedirs(folder)
     with open(f"{folder}/response.json", "w", encoding="utf-8") as file:
         json.dump({"statuses": list(statuses), "text": json.dumps(body)}, file)
@@ -53,6 +55,34 @@ def test_a_series_with_a_failed_page_is_reported_and_withheld(spark, scratch_dir
     assert set(errors) == {2, 3} and "500" in errors[2] and "404" in errors[3]
 
 
+def test_months_side_by_side_give_the_same_series(spark, scratch_dir):
+    start, end = "2025-01-10T00:00:00Z", "2025-03-20T00:00:00Z"
+    first = dt.datetime(2025, 1, 10)
+    hours = [(first + dt.timedelta(hours=n)).strftime("%Y-%m-%dT%H:%M:%SZ") for n in range(0, 69 * 24) if n % 50]
+    months = openaq.month_starts(start, end)
+    assert months == [start, "2025-02-01T00:00:00Z", "2025-03-01T00:00:00Z"]
+    series = {"1": hours, "2": [], "3": hours[:900], "4": hours[-30:]}  # made-up sensors; a month of the third fails
+    for key, times in series.items():
+        results = [{"value": n / 2, "period": {"datetimeFrom": {"utc": time}}, "coverage": {"observedCount": n}} for n, time in enumerate(times)]
+        for page in range(max(-(-len(times) // 1000), 1)):
+            record(f"{scratch_dir}/whole", "hourly", key, page + 1, {"meta": {"found": len(times)}, "results": results[page * 1000:][:1000]},
+                   [500 if key == "3" else 200])
+        for since, until in zip(months, [*months[1:], end]):
+            # the service counts the hour on a border to both months
+            part = [r for r in results if since <= r["period"]["datetimeFrom"]["utc"] <= until]
+            record(f"{scratch_dir}/parts", "hourly", key, 1, {"meta": {"found": len(part)}, "results": part},
+                   [500 if key == "3" and since == months[1] else 200], since)
+    sensors = spark.createDataFrame([(int(key),) for key in series], "sensor_id bigint")
+    found = []
+    for folder, by_month in (("whole", False), ("parts", True)):
+        conf = {"transport": "files", "root": f"{scratch_dir}/{folder}", "series_by_month": by_month}
+        scanned = openaq.scan_hourly(sensors, conf, start, end, empty_pages=True).checkpoint()
+        assert [r["sensor_id"] for r in api.failures(scanned, "sensor_id").collect()] == [3]
+        found.append(sorted(map(tuple, api.complete(scanned, "sensor_id").collect()), key=repr))
+    assert found[0] == found[1] and len(found[0]) == len(hours) + 1 + 30
+    assert openaq.scan_hourly(sensors, conf, start, end).where("hour_utc IS NULL AND error IS NULL").count() == 0
+
+
 PM25, NO2 = ({"id": seeds.POLLUTANTS[name]} for name in ("pm25", "no2"))
 
 
