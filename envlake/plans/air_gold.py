@@ -69,18 +69,16 @@ def sigma_clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of each chosen series between its first and last valid hour, gaps filled
     from the city's other sensors or the series' seasonal pattern."""
-    c = AirChain(spark, data_dir)
-    tags = c.candidates.select("sensor_id", "iso2", "city", "pollutant")
-    nb = silver_air_quality(candidate_records(c.hourly, c.candidates, c.date_from, c.date_to)).join(tags, "sensor_id")
+    c = AirChain(spark, data_dir).with_stored_hours()
+    nb = c.hourly.join(c.candidates.select("sensor_id", "iso2", "city", "pollutant"), "sensor_id")
     return air_stats.hourly_gap_imputation(c.chosen, nb.select("iso2", "city", "pollutant", "sensor_id",
                                                                "hour_utc", "value"))
 
 
 def sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of each city's chosen sensor with the other candidate sensors over common hours."""
-    c = AirChain(spark, data_dir)
-    tags = c.candidates.select("sensor_id", "iso2", "city", "pollutant")
-    others = silver_air_quality(candidate_records(c.hourly, c.candidates, c.date_from, c.date_to)).join(tags, "sensor_id")
+    c = AirChain(spark, data_dir).with_stored_hours()
+    others = c.hourly.join(c.candidates.select("sensor_id", "iso2", "city", "pollutant"), "sensor_id")
     return air_stats.sensor_agreement(c.chosen, others.select("iso2", "city", "pollutant", "sensor_id", "hour_utc", "value"))
 
 

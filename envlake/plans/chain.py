@@ -7,12 +7,15 @@ plan names each step once.
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envlake.functions import seeds
 from envlake.operators import places, sensors
+from envlake.operators.silver import silver_air_quality
 from envlake.session import ensure_checkpoint_dir
 from envlake.sources.tables import Tables
 
@@ -28,6 +31,14 @@ class AirChain:
         self.date_to = date_to
         self._hourly = hourly
 
+    def with_stored_hours(self) -> AirChain:
+        """This chain over one stored record per hour of each candidate sensor, for jobs that go over the records
+        several times: coverage in hours, winners and series are the same, and the raw records are read once."""
+        latest = silver_air_quality(sensors.candidate_records(self.hourly, self.candidates, self.date_from, self.date_to))
+        chain = copy(self)
+        chain._hourly = latest.withColumn("record_ord", F.lit(0).cast("bigint")).checkpoint()
+        return chain
+
     @property
     def hourly(self) -> DataFrame:
         return self.tables.hourly_records if self._hourly is None else self._hourly
