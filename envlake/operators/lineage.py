@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envlake.functions import seeds
-from envlake.operators.common import HOUR_NUMBER, distinct_numbers, in_range
+from envlake.operators.common import HOUR_NUMBER, distinct_numbers, in_range, with_month
 
 
 def _one_hour():
@@ -82,16 +82,18 @@ def value_revisions(hourly: DataFrame) -> DataFrame:
     """Sensor-hours whose considered values (not null, not NaN) differ across deliveries, with
     the first and the last delivered value and the number of runs that delivered the hour.
 
-    Two aggregates, per (sensor, hour, run) and then per (sensor, hour): the first folds repeated
-    pages of a run before any shuffle, the second counts runs as rows, so no distinct count (and
-    no row expansion) is needed; "at least two distinct values" is tested as min < max.
+    Two aggregates, per (sensor, hour, run) and then per (sensor, hour): the second counts runs as rows, so no
+    distinct count (and no row expansion) is needed; "at least two distinct values" is tested as min < max. Both work on
+    records dealt out by month and sensor, which is the only shuffle.
     """
     considered = F.col("value").isNotNull() & ~F.isnan("value")
     keyed = F.when(considered, F.struct("ingested_at", "run_id", "record_ord", "value"))
     v = F.when(considered, F.col("value"))
-    per_run = hourly.groupBy("sensor_id", "hour_utc", "run_id").agg(
+    hour = ["month", "sensor_id", "hour_utc"]
+    dealt = with_month(hourly, "sensor_id", "ingested_at", "run_id", "record_ord", "hour_utc", "value").repartition("month", "sensor_id")
+    per_run = dealt.groupBy(*hour, "run_id").agg(
         F.min(v).alias("lo"), F.max(v).alias("hi"), F.min(keyed).alias("first"), F.max(keyed).alias("last"))
-    per = per_run.groupBy("sensor_id", "hour_utc").agg(
+    per = per_run.groupBy(*hour).agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.count("*").alias("runs"),
         F.min("first").alias("first"), F.max("last").alias("last"))
     return (per.where(F.col("lo") < F.col("hi"))
