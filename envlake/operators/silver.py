@@ -21,20 +21,21 @@ def filter_date_range(hourly: DataFrame, date_from: dt.datetime = seeds.DATE_FRO
     return hourly.where(in_range("hour_utc", date_from, date_to))
 
 
-def silver_air_quality(hourly: DataFrame) -> DataFrame:
+def silver_air_quality(hourly: DataFrame, *of_hour: str) -> DataFrame:
     """One row per (sensor_id, hour_utc): the record with the largest ingested_at, run_id, record_ord.
 
     An aggregate of ``max(struct(...))`` instead of a ranking window: partial aggregation folds
     the re-deliveries of a sensor-hour before the shuffle, so a sensor reloaded by every run
-    costs no more than its distinct hours. NaN values become null.
+    costs no more than its distinct hours. NaN values become null. Columns `of_hour`, such as the
+    month, depend on sensor and hour only and come first in the result; records dealt out by them are not shuffled again.
     """
     latest = F.max(F.struct(
         "ingested_at", "run_id", "record_ord",
         nan_to_null("value").alias("value"), F.col("observed_count"),
     )).alias("w")
     return (
-        hourly.groupBy("sensor_id", "hour_utc").agg(latest)
-        .select("sensor_id", "hour_utc", "w.value", "w.observed_count", "w.run_id", "w.ingested_at")
+        hourly.groupBy(*of_hour, "sensor_id", "hour_utc").agg(latest)
+        .select(*of_hour, "sensor_id", "hour_utc", "w.value", "w.observed_count", "w.run_id", "w.ingested_at")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envlake.operators import silver, statistics
+from envlake.operators.common import with_month
 from envlake.session import lake_root
 from envlake.sources.lake import read_table, write_table
 from envlake.sources.tables import Tables
@@ -44,10 +45,10 @@ def build_silver_air_quality(spark: SparkSession, data_dir: str, path: str | Non
     """Rebuild the hourly silver table, partitioned by month of hour_utc, and read it back; withdrawn runs stay out."""
     path = path or silver_path(spark, data_dir, "air_quality")
     hourly = accepted_records(Tables(spark, data_dir).hourly_records, withdrawn_runs(spark, path))
-    rows = silver.silver_air_quality(hourly).withColumn("month", F.trunc("hour_utc", "month"))
-    # Few files per month, large months over several tasks; sorted by sensor for min/max pruning. Range
-    # partitioning would sample its input first, and so fold the raw records twice.
-    write_table(rows.hint("rebalance", "month").sortWithinPartitions("month", "sensor_id"), path, ["month"])
+    # Ranges of month and sensor give few files per month, and large months several tasks. The records are shuffled once;
+    # the fold leaves them sorted by month and sensor, for min/max pruning.
+    dealt = with_month(hourly, *silver.SILVER_AIR_COLUMNS, "record_ord").repartitionByRange("month", "sensor_id")
+    write_table(silver.silver_air_quality(dealt, "month").sortWithinPartitions("month", "sensor_id"), path, ["month"])
     return read_table(spark, path, SILVER_AIR_SCHEMA).select(*silver.SILVER_AIR_COLUMNS)
 
 

@@ -6,7 +6,9 @@ import contextlib
 import datetime as dt
 import io
 
-from envlake.operators import lineage
+from envlake.operators import lineage, revisions
+from envlake.plans import silver
+from envlake.sources.lake import write_table
 from envlake.sources.tables import SCHEMAS
 
 
@@ -31,3 +33,12 @@ def test_value_revisions_shuffle_once(spark):
     assert steps(found) == ["Exchange", "Sort"]
     assert sorted((r["sensor_id"], r["hour_utc"].hour, *r[2:]) for r in found.collect()) == [
         (sensor, hour, 3, first, first + 2) for sensor in (1, 2) for hour, first in ((1, 3.0), (23, 1.0))]
+
+
+def test_silver_shuffles_once(spark, scratch_dir, monkeypatch):
+    landed(spark).write.parquet(f"{scratch_dir}/hourly_records.parquet")
+    written = []
+    monkeypatch.setattr(silver, "write_table", lambda rows, path, by: written.append(steps(rows)) or write_table(rows, path, by))
+    stored = silver.build_silver_air_quality(spark, scratch_dir, f"{scratch_dir}/silver")
+    assert written == [["Exchange", "Sort"]]
+    assert {(r["run_id"], r["hour_utc"].hour, r["value"]) for r in stored.collect()} == {("run2", h, v) for h, v in ((22, 0.0), (23, 3.0), (0, 2.0), (1, 5.0))}
