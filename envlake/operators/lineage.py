@@ -53,14 +53,17 @@ def page_integrity(hourly: DataFrame) -> DataFrame:
 def records_per_sensor(hourly: DataFrame) -> DataFrame:
     """Per (run, sensor): the record count the API claimed on its first page, the rows landed,
     their distinct hours and pages, and whether the claim disagrees with the hours."""
-    first_page = F.min(F.when(F.col("page") == 1, F.struct("record_ord", "found"))).alias("fp")
-    per = hourly.groupBy("run_id", "sensor_id").agg(
-        first_page, F.count("*").alias("stored"), F.count_distinct("hour_utc").alias("distinct_hours"),
-        F.max("page").alias("pages"),
-    )
+    series = ["run_id", "sensor_id"]
+    # Numbers only: these fold in a hash aggregate, where structs would have every record sorted.
+    first = F.when(F.col("page") == 1, F.coalesce("record_ord", F.lit(-1)))
+    hours = distinct_numbers(hourly, series, HOUR_NUMBER, F.min(first).alias("first"), F.min_by("found", first).alias("claimed"),
+                             F.count("*").alias("rows"), F.max("page").alias("last"))
+    per = hours.groupBy(*series).agg(
+        F.min_by("claimed", "first").alias("claimed"), F.sum("rows").alias("stored"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("distinct_hours"), F.max("last").alias("pages"))
     return per.select(
-        "run_id", "sensor_id", F.col("fp.found").alias("claimed"), "stored", "distinct_hours", "pages",
-        (F.col("fp.found").isNotNull() & (F.col("fp.found") != F.col("distinct_hours"))).alias("mismatch"),
+        *series, "claimed", "stored", "distinct_hours", "pages",
+        (F.col("claimed").isNotNull() & (F.col("claimed") != F.col("distinct_hours"))).alias("mismatch"),
     )
 
 

@@ -42,3 +42,9 @@ def test_silver_shuffles_once(spark, scratch_dir, monkeypatch):
     stored = silver.build_silver_air_quality(spark, scratch_dir, f"{scratch_dir}/silver")
     assert written == [["Exchange", "Sort"]]
     assert {(r["run_id"], r["hour_utc"].hour, r["value"]) for r in stored.collect()} == {("run2", h, v) for h, v in ((22, 0.0), (23, 3.0), (0, 2.0), (1, 5.0))}
+
+
+def test_records_per_sensor_sort_nothing(spark):
+    found = lineage.records_per_sensor(landed(spark))
+    assert "Sort" not in steps(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(f"run{run}", sensor, 4, 4, 4, 1, False) for run in range(3) for sensor in (1, 2)]
