@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from envlake.operators.common import broadcast_if_small, nan_to_null
+from envlake.operators.common import broadcast_if_small, nan_to_null, with_month
 
 LAST = (1 << 31) - 1
 
@@ -28,14 +28,18 @@ def hour_versions(hourly: DataFrame, runs: DataFrame) -> DataFrame:
 
     Version n is silver over the runs numbered up to n in `runs`; runs with the same number land together. The last
     record of an hour has no end (`LAST`). `is_new` marks an hour's first record, `is_revised` one whose value differs from
-    the one before. Records fold per hour and number before the shuffle; a window then sees at most one row per number."""
-    by_hour = Window.partitionBy("sensor_id", "hour_utc").orderBy("run_no")
+    the one before. The records are dealt out once, by ranges of `month` and sensor; a window sees at most one row per
+    hour and number."""
+    hour = ["month", "sensor_id", "hour_utc"]
+    by_hour = Window.partitionBy(*hour).orderBy("run_no")
     best = F.max(_latest_record("observed_count")).alias("w")
-    taken = (hourly.join(broadcast_if_small(runs), "run_id").groupBy("sensor_id", "hour_utc", "run_no").agg(best)
+    dealt = with_month(hourly.join(broadcast_if_small(runs), "run_id"), "run_no", "sensor_id", "ingested_at", "run_id", "record_ord",
+                       "observed_count", "hour_utc", "value").repartitionByRange("month", "sensor_id")
+    taken = (dealt.groupBy(*hour, "run_no").agg(best)
              .withColumn("kept", F.max("w").over(by_hour)).where("w = kept"))
     before = F.lag("w").over(by_hour)
     return taken.select(
-        "sensor_id", "hour_utc", "w.value", "w.observed_count", "w.run_id", "w.ingested_at", F.col("run_no").alias("since"),
+        "month", "sensor_id", "hour_utc", "w.value", "w.observed_count", "w.run_id", "w.ingested_at", F.col("run_no").alias("since"),
         F.lead("run_no", 1, LAST).over(by_hour).alias("until"), before.isNull().alias("is_new"),
         (before.isNotNull() & ~before["value"].eqNullSafe(F.col("w.value"))).alias("is_revised"))
 
@@ -52,9 +56,13 @@ def version_report(versions: DataFrame, runs: DataFrame) -> DataFrame:
 def withdrawn_hours(hourly: DataFrame, run_id: str) -> DataFrame:
     """Sensor-hours whose silver record comes from the run, with the record of the other runs that takes its place.
 
-    An hour that no other run has keeps null in both restored columns."""
+    An hour that no other run has keeps null in both restored columns. Only the months of sensors that the run delivered
+    are shuffled."""
     of_run = F.col("run_id") == F.lit(run_id)
-    both = hourly.groupBy("sensor_id", "hour_utc").agg(
+    records = with_month(hourly, "sensor_id", "ingested_at", "run_id", "record_ord", "hour_utc", "value")
+    touched = broadcast_if_small(records.where(of_run).select(F.col("month").alias("_month"), F.col("sensor_id").alias("_sensor")).distinct())
+    concerned = records.join(touched, F.col("month").eqNullSafe(F.col("_month")) & F.col("sensor_id").eqNullSafe(F.col("_sensor")), "left_semi")
+    both = concerned.repartition("month", "sensor_id").groupBy("month", "sensor_id", "hour_utc").agg(
         F.max(F.when(of_run, _latest_record())).alias("gone"), F.max(F.when(~of_run, _latest_record())).alias("rest"))
     return both.where("gone IS NOT NULL AND (rest IS NULL OR gone > rest)").select(
         "sensor_id", "hour_utc", F.col("gone.value").alias("withdrawn_value"), F.col("rest.value").alias("restored_value"),

@@ -14,6 +14,10 @@ from envlake.streaming.versions import listing
 
 # ---------------------------------------------------------------- versions
 
+STORED_HOURS = ("sensor_id bigint, hour_utc timestamp, value double, observed_count bigint, run_id string, ingested_at timestamp, "
+                "since int, until int, is_new boolean, is_revised boolean")
+
+
 def _states(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(name.removeprefix("state=")): place for name, place in listing(spark, path).items() if name.startswith("state=")}
 
@@ -25,8 +29,9 @@ def _complete_states(spark: SparkSession, path: str) -> dict[int, str]:
 def store_versions(hourly: DataFrame, path: str, keep: int) -> DataFrame:
     """Store the last `keep` versions of silver below `path` and report on the versions of all runs.
 
-    Versions share the records they have in common. Records that only expired versions held are not carried over. A
-    new state of the store is written beside the one before and counts once it is complete, so a stop loses nothing."""
+    Versions share the records they have in common. Of records that only expired versions held, no more is carried over
+    than that they were new or revised, which the report counts. A new state of the store is written beside the one
+    before and counts once it is complete, so a stop loses nothing."""
     if keep < 1:
         raise ValueError("keep must be at least 1")
     spark = hourly.sparkSession
@@ -34,12 +39,12 @@ def store_versions(hourly: DataFrame, path: str, keep: int) -> DataFrame:
     revisions.numbered_runs(hourly, keep).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     oldest = runs.where("readable").agg(F.min("run_no")).first()[0] or 1
-    # Expired runs land together with the oldest readable one, so their records fold before the shuffle.
-    readable = revisions.hour_versions(hourly, runs.withColumn("run_no", F.greatest("run_no", F.lit(oldest))))
-    (readable.select(*SILVER_AIR_COLUMNS, "since", "until", F.trunc("hour_utc", "month").alias("month"))
-     .hint("rebalance", "month").write.partitionBy("month")
-     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{folder}/hours"))
-    return revisions.version_report(revisions.hour_versions(hourly, runs), runs)
+    versions = revisions.hour_versions(hourly, runs)
+    kept = F.col("until") > oldest
+    (versions.select(*[F.when(kept, F.col(c)).alias(c) for c in SILVER_AIR_COLUMNS], "since", "until", "is_new", "is_revised", "month")
+     .write.partitionBy("month").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{folder}/hours"))
+    stored = spark.read.schema(STORED_HOURS).parquet(f"{folder}/hours")
+    return revisions.version_report(stored, runs)
 
 
 def read_version(spark: SparkSession, path: str, run_id: str) -> DataFrame:
@@ -50,7 +55,7 @@ def read_version(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     if version is None:
         raise LookupError(f"no readable version of run {run_id!r}")
     of_version = (F.col("since") <= version["run_no"]) & (F.col("until") > version["run_no"])
-    return spark.read.parquet(f"{folder}/hours").where(of_version).select(*SILVER_AIR_COLUMNS)
+    return spark.read.schema(STORED_HOURS).parquet(f"{folder}/hours").where(of_version).select(*SILVER_AIR_COLUMNS)
 
 
 def superseded_states(spark: SparkSession, path: str) -> list[str]:

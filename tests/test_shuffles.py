@@ -48,3 +48,9 @@ def test_records_per_sensor_sort_nothing(spark):
     found = lineage.records_per_sensor(landed(spark))
     assert "Sort" not in steps(found)
     assert sorted(tuple(r) for r in found.collect()) == [(f"run{run}", sensor, 4, 4, 4, 1, False) for run in range(3) for sensor in (1, 2)]
+
+
+def test_versions_shuffle_once(spark):
+    hourly = landed(spark)
+    runs = revisions.numbered_runs(hourly, 1).localCheckpoint()
+    assert steps(revisions.hour_versions(hourly, runs)).count("Exchange") <= 2  # the records, and the run calendar
