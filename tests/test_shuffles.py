@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import gzip
 import io
+import json
+import os
 
 from envlake.operators import lineage, revisions
 from envlake.plans import silver
+from envlake.sources.api import RecordedTransport
 from envlake.sources.lake import write_table
 from envlake.sources.tables import SCHEMAS
+from envlake.streaming import incremental
 
 
 def landed(spark):
@@ -54,3 +59,19 @@ def test_versions_shuffle_once(spark):
     hourly = landed(spark)
     runs = revisions.numbered_runs(hourly, 1).localCheckpoint()
     assert steps(revisions.hour_versions(hourly, runs)).count("Exchange") <= 2  # the records, and the run calendar
+
+
+def test_a_streamed_batch_is_shuffled_once(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(incremental, "write_version", lambda rows, path, by: written.append(steps(rows)))
+    incremental.fold_hourly_batch(landed(spark), f"{scratch_dir}/silver")
+    assert written == [["Exchange", "Sort"]]
+
+
+def test_gzipped_responses_are_read(scratch_dir):
+    folder = f"{scratch_dir}/endpoint=hourly/key=7/page=1"
+    os.makedirs(folder)
+    with gzip.open(f"{folder}/part.txt.gz", "wt", encoding="utf-8") as file:  # a made-up response
+        file.write(json.dumps({"statuses": [429, 200], "text": "{}"}))
+    transport = RecordedTransport(scratch_dir)
+    assert [transport.get("hourly", "7", "", {"page": 1}, attempt) for attempt in (0, 1)] == [(429, None), (200, "{}")]
