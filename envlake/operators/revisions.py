@@ -56,13 +56,10 @@ def version_report(versions: DataFrame, runs: DataFrame) -> DataFrame:
 def withdrawn_hours(hourly: DataFrame, run_id: str) -> DataFrame:
     """Sensor-hours whose silver record comes from the run, with the record of the other runs that takes its place.
 
-    An hour that no other run has keeps null in both restored columns. Only the months of sensors that the run delivered
-    are shuffled."""
+    An hour that no other run has keeps null in both restored columns."""
     of_run = F.col("run_id") == F.lit(run_id)
-    records = with_month(hourly, "sensor_id", "ingested_at", "run_id", "record_ord", "hour_utc", "value")
-    touched = broadcast_if_small(records.where(of_run).select(F.col("month").alias("_month"), F.col("sensor_id").alias("_sensor")).distinct())
-    concerned = records.join(touched, F.col("month").eqNullSafe(F.col("_month")) & F.col("sensor_id").eqNullSafe(F.col("_sensor")), "left_semi")
-    both = concerned.repartition("month", "sensor_id").groupBy("month", "sensor_id", "hour_utc").agg(
+    dealt = with_month(hourly, "sensor_id", "ingested_at", "run_id", "record_ord", "hour_utc", "value").repartition("month", "sensor_id")
+    both = dealt.groupBy("month", "sensor_id", "hour_utc").agg(
         F.max(F.when(of_run, _latest_record())).alias("gone"), F.max(F.when(~of_run, _latest_record())).alias("rest"))
     return both.where("gone IS NOT NULL AND (rest IS NULL OR gone > rest)").select(
         "sensor_id", "hour_utc", F.col("gone.value").alias("withdrawn_value"), F.col("rest.value").alias("restored_value"),
