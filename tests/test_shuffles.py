@@ -75,3 +75,12 @@ def test_gzipped_responses_are_read(scratch_dir):
         file.write(json.dumps({"statuses": [429, 200], "text": "{}"}))
     transport = RecordedTransport(scratch_dir)
     assert [transport.get("hourly", "7", "", {"page": 1}, attempt) for attempt in (0, 1)] == [(429, None), (200, "{}")]
+
+
+def test_pages_of_a_series_can_lie_together(scratch_dir):
+    folder = f"{scratch_dir}/endpoint=hourly/key=7"
+    os.makedirs(folder)
+    with gzip.open(f"{folder}/part.txt.gz", "wt", encoding="utf-8") as file:  # made-up responses
+        file.writelines(json.dumps({"page": page, "statuses": [200], "text": f"{page}\u2028"}, ensure_ascii=False) + "\n" for page in (2, 1))
+    transport = RecordedTransport(scratch_dir)
+    assert [transport.get("hourly", "7", "", {"page": page}, 0) for page in (1, 2, 3)] == [(200, "1\u2028"), (200, "2\u2028"), (404, None)]
