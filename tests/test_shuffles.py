@@ -10,6 +10,7 @@ import json
 import os
 
 from envlake.operators import lineage, revisions
+from envlake.operators.archive import mark_idle
 from envlake.plans import silver
 from envlake.sources.api import RecordedTransport
 from envlake.sources.lake import write_table
@@ -49,6 +50,14 @@ def test_silver_shuffles_once(spark, scratch_dir, monkeypatch):
     assert {(r["run_id"], r["hour_utc"].hour, r["value"]) for r in stored.collect()} == {("run2", h, v) for h, v in ((22, 0.0), (23, 3.0), (0, 2.0), (1, 5.0))}
 
 
+def test_idle_pages_are_marked_in_one_shuffle(spark):
+    marked = mark_idle(landed(spark), "hourly_records")
+    assert steps(marked).count("Exchange") == 1
+    found = marked.collect()
+    assert {r["run_id"]: r["archived"] for r in found} == {"run0": True, "run1": True, "run2": False}
+    assert sorted(tuple(r)[:-1] for r in found) == sorted(map(tuple, landed(spark).collect()))
+
+
 def test_records_per_sensor_sort_nothing(spark):
     found = lineage.records_per_sensor(landed(spark))
     assert "Sort" not in steps(found)
