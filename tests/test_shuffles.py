@@ -9,7 +9,7 @@ import io
 import json
 import os
 
-from envlake.operators import lineage, revisions
+from envlake.operators import common, lineage, revisions
 from envlake.operators.archive import mark_idle
 from envlake.plans import silver
 from envlake.sources.api import RecordedTransport
@@ -50,6 +50,15 @@ def test_silver_shuffles_once(spark, scratch_dir, monkeypatch):
     assert {(r["run_id"], r["hour_utc"].hour, r["value"]) for r in stored.collect()} == {("run2", h, v) for h, v in ((22, 0.0), (23, 3.0), (0, 2.0), (1, 5.0))}
 
 
+def test_records_are_dealt_to_tasks_that_can_sort_them(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "RECORDS_A_TASK", 1)
+    landed(spark).write.parquet(f"{scratch_dir}/hourly_records.parquet")
+    dealt = []
+    monkeypatch.setattr(silver, "write_table", lambda rows, path, by: dealt.append(rows._jdf.queryExecution().toString()) or write_table(rows, path, by))
+    silver.build_silver_air_quality(spark, scratch_dir, f"{scratch_dir}/silver")
+    assert ", 24)" in dealt[0]  # one for each record
+
+
 def test_idle_pages_are_marked_in_one_shuffle(spark):
     marked = mark_idle(landed(spark), "hourly_records")
     assert steps(marked).count("Exchange") == 1
