@@ -75,13 +75,12 @@ def sensor_coverage_first_record(candidates: DataFrame, hourly: DataFrame, date_
     """Observed count of each candidate's first record in range, null read as 0, 0 when none.
 
     The first record is at the smallest hour_utc; among rows at that hour the latest
-    ingested_at, then the greatest run_id, then the smallest record_ord: one aggregate, the maximum
-    of these in order.
+    ingested_at, then the greatest run_id, then the smallest record_ord.
     """
+    rows = candidate_records(hourly, candidates, date_from, date_to)
     first = (
-        candidate_records(hourly, candidates, date_from, date_to).groupBy("sensor_id")
-        .agg(F.max(F.struct((-F.unix_micros("hour_utc")).alias("neg_hour"), "ingested_at", "run_id",
-                            (-F.col("record_ord")).alias("neg_ord"), "observed_count")).alias("w"))
+        first_hour_records(rows, bound=candidates.count()).groupBy("sensor_id")
+        .agg(F.max(F.struct("ingested_at", "run_id", (-F.col("record_ord")).alias("neg_ord"), "observed_count")).alias("w"))
         .select("sensor_id", F.coalesce("w.observed_count", F.lit(0)).alias("first_count"))
     )
     return (

@@ -11,6 +11,7 @@ import os
 
 from envlake.operators import common, lineage, revisions
 from envlake.operators.archive import mark_idle
+from envlake.operators.sensors import sensor_coverage_first_record
 from envlake.plans import silver
 from envlake.sources.api import RecordedTransport
 from envlake.sources.lake import write_table
@@ -67,6 +68,13 @@ def test_idle_pages_are_marked_in_one_shuffle(spark):
     assert sorted(tuple(r)[:-1] for r in found) == sorted(map(tuple, landed(spark).collect()))
 
 
+def test_first_records_are_found_before_any_sort(spark):
+    candidates = spark.createDataFrame([("DE", "a", n) for n in (1, 2, 3)], "iso2 string, city string, sensor_id bigint")
+    found = sensor_coverage_first_record(candidates, landed(spark))
+    assert steps(found)[0] == "Exchange"
+    assert {r["sensor_id"]: r["coverage"] for r in found.collect()} == {1: 1, 2: 1, 3: 0}
+
+
 def test_records_per_sensor_sort_nothing(spark):
     found = lineage.records_per_sensor(landed(spark))
     assert "Sort" not in steps(found)
