withdraw_run: report withdrawn hours in tasks that can sort them

Symptom: withdraw_run spills to disk while it looks for the hours that a run's withdrawal changes.
Evidence: Shuffled records were merged into tasks by their compressed size or dealt to a fixed number of them, so a task sorted more as the table grew. On 31 million records the largest such task held 369 MB.
Fix: The number of tasks follows the number of records, and the table is read in as many, so that a task that deals records out holds few of them as well. The report is stored once it is found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1651 -> 1575 s, shuffle 9.38 -> 9.41 GB, spill 3.63 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 1007 -> 369 MB; at 6 GB of input CPU 8869 -> 8607 s, shuffle 56.27 -> 57.85 GB, spill 49.55 -> 3.74 GB, read 20.05 -> 20.06 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1744 -> 1848 s, shuffle 9.38 -> 9.41 GB, spill 3.42 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 1007 -> 369 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +99,25 @@ def tasks_for(records: DataFrame) -> int:
     return max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // RECORDS_A_TASK))
 
 
+@contextmanager
+def read_in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Queries that run inside read their files in about `tasks` tasks or more.
+
+    A task that deals records out to many others holds all that it reads until it ends. Hourly records take some thirty
+    times their size on disk then, so a split of the usual size does not fit into memory. Small files and row groups
+    are not split further."""
+    key = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, max(tasks, int(before or 0)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def with_month(hourly: DataFrame, *columns: str) -> DataFrame:
     """`columns` of the hourly records and their `month`, ready to be dealt out by month and sensor.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from envlake.operators.common import broadcast_if_small, nan_to_null, with_month
+from envlake.operators.common import broadcast_if_small, nan_to_null, tasks_for, with_month
 
 LAST = (1 << 31) - 1
 
@@ -53,12 +53,14 @@ def version_report(versions: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", F.sum("new_hours").over(calendar).alias("sensor_hours"), "new_hours", "revised_hours", "readable")
 
 
-def withdrawn_hours(hourly: DataFrame, run_id: str) -> DataFrame:
+def withdrawn_hours(hourly: DataFrame, run_id: str, tasks: int | None = None) -> DataFrame:
     """Sensor-hours whose silver record comes from the run, with the record of the other runs that takes its place.
 
-    An hour that no other run has keeps null in both restored columns."""
+    An hour that no other run has keeps null in both restored columns. Unless given, the number of tasks follows that of
+    the records: merged by their compressed size, shuffled records would not fit into a task's memory."""
     of_run = F.col("run_id") == F.lit(run_id)
-    dealt = with_month(hourly, "sensor_id", "ingested_at", "run_id", "record_ord", "hour_utc", "value").repartition("month", "sensor_id")
+    dealt = with_month(hourly, "sensor_id", "ingested_at", "run_id", "record_ord", "hour_utc", "value").repartition(
+        tasks or tasks_for(hourly), "month", "sensor_id")
     both = dealt.groupBy("month", "sensor_id", "hour_utc").agg(
         F.max(F.when(of_run, _latest_record())).alias("gone"), F.max(F.when(~of_run, _latest_record())).alias("rest"))
     return both.where("gone IS NOT NULL AND (rest IS NULL OR gone > rest)").select(

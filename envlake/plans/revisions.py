@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envlake.operators import revisions
+from envlake.operators.common import read_in_tasks, tasks_for
 from envlake.operators.silver import SILVER_AIR_COLUMNS
 from envlake.plans.silver import accepted_records, build_silver_air_quality, silver_path, withdrawn_runs, write_withdrawal
+from envlake.session import ensure_checkpoint_dir
 from envlake.sources.tables import Tables
 from envlake.streaming.versions import listing
 
@@ -87,4 +89,7 @@ def withdraw_run(spark: SparkSession, data_dir: str, run_id: str | None = None,
     if run_id is not None and hourly.where(F.col("run_id") == run_id).limit(1).count():
         write_withdrawal(spark, path, run_id)
         build_silver_air_quality(spark, data_dir, path)
-    return revisions.withdrawn_hours(accepted_records(hourly, earlier), run_id)
+    ensure_checkpoint_dir(spark)
+    tasks = tasks_for(hourly)
+    with read_in_tasks(spark, tasks):
+        return revisions.withdrawn_hours(accepted_records(hourly, earlier), run_id, tasks).checkpoint()

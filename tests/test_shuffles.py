@@ -60,6 +60,29 @@ def test_records_are_dealt_to_tasks_that_can_sort_them(spark, scratch_dir, monke
     assert ", 24)" in dealt[0]  # one for each record
 
 
+def test_a_large_table_is_read_in_more_tasks(spark, scratch_dir):
+    spark.range(0, 64, 1, 64).write.parquet(f"{scratch_dir}/t")
+    parts = lambda: spark.read.parquet(f"{scratch_dir}/t").rdd.getNumPartitions()
+    usual = parts()
+    with common.read_in_tasks(spark, 1000):
+        assert parts() == 64
+        with common.read_in_tasks(spark, 1):  # never fewer than were asked for before
+            assert parts() == 64
+    assert parts() == usual < 64
+
+
+def test_withdrawn_hours_are_dealt_to_tasks_that_can_sort_them(spark, monkeypatch):
+    monkeypatch.setattr(common, "RECORDS_A_TASK", 1)
+    hour = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    odd = spark.createDataFrame([(sensor, at, value, None, None, None, 0, run, hour) for sensor, at, value, run in (
+        (None, hour, 1.0, "run2"), (None, hour, 2.0, "run1"), (7, None, 3.0, "run2"), (7, None, 3.0, "run2"), (8, hour, 4.0, None))], SCHEMAS["hourly_records"])
+    found = revisions.withdrawn_hours(landed(spark).unionByName(odd), "run2")
+    assert ", 29)" in found._jdf.queryExecution().toString()  # one for each record
+    rows = [tuple(r) for r in found.collect()]
+    assert sorted(r[2:] for r in rows if r[0] in (1, 2)) == sorted((float(h + 2 * (h % 2)), float(h + h % 2), "run1") for h in range(4) for _ in (1, 2))
+    assert {r[0]: r[2:] for r in rows if r[0] not in (1, 2)} == {None: (1.0, 2.0, "run1"), 7: (3.0, None, None)}
+
+
 def test_idle_pages_are_marked_in_one_shuffle(spark):
     marked = mark_idle(landed(spark), "hourly_records")
     assert steps(marked).count("Exchange") == 1
