scheduled_refresh: refresh silver from small parts of the table

Symptom: scheduled_refresh spills to disk while it refreshes the hourly silver table.
Evidence: With more than 200 tasks to deal records out to, a task holds all records it reads until it ends. Hourly records are small on disk and large in memory, so a file split of the usual size does not fit. All other steps together shuffle 27 MB of 507.
Fix: The silver refresh reads the table in about as many tasks as it deals its records out to. gold_build, publish_gold, tested_release and withdraw_run refresh silver in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1432 -> 1402 s, shuffle 4.80 -> 4.80 GB, spill 4.00 -> 0.00 GB, read 4.89 -> 4.89 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 1007 -> 336 MB; at 6 GB of input CPU 5992 -> 6649 s, shuffle 29.50 -> 29.50 GB, spill 29.15 -> 1.59 GB, read 29.29 -> 29.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 1388 -> 1329 s, shuffle 4.80 -> 4.80 GB, spill 4.11 -> 0.00 GB, read 4.88 -> 4.88 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1007 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from envlake.operators import silver, statistics
-from envlake.operators.common import tasks_for, with_month
+from envlake.operators.common import read_in_tasks, tasks_for, with_month
 from envlake.session import lake_root
 from envlake.sources.lake import read_table, write_table
 from envlake.sources.tables import Tables
@@ -48,8 +48,10 @@ def build_silver_air_quality(spark: SparkSession, data_dir: str, path: str | Non
     hourly = accepted_records(landed, withdrawn_runs(spark, path))
     # Ranges of month and sensor give few files per month, and large months several tasks. The records are shuffled once;
     # the fold leaves them sorted by month and sensor, for min/max pruning.
-    dealt = with_month(hourly, *silver.SILVER_AIR_COLUMNS, "record_ord").repartitionByRange(tasks_for(landed), "month", "sensor_id")
-    write_table(silver.silver_air_quality(dealt, "month").sortWithinPartitions("month", "sensor_id"), path, ["month"])
+    tasks = tasks_for(landed)
+    dealt = with_month(hourly, *silver.SILVER_AIR_COLUMNS, "record_ord").repartitionByRange(tasks, "month", "sensor_id")
+    with read_in_tasks(spark, tasks):
+        write_table(silver.silver_air_quality(dealt, "month").sortWithinPartitions("month", "sensor_id"), path, ["month"])
     return read_table(spark, path, SILVER_AIR_SCHEMA).select(*silver.SILVER_AIR_COLUMNS)
 
 

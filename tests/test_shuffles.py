@@ -60,6 +60,21 @@ def test_records_are_dealt_to_tasks_that_can_sort_them(spark, scratch_dir, monke
     assert ", 24)" in dealt[0]  # one for each record
 
 
+def test_silver_is_refreshed_from_small_parts_of_the_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "RECORDS_A_TASK", 1)
+    hour = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    odd = spark.createDataFrame([(sensor, at, value, None, None, None, 0, run, hour) for sensor, at, value, run in (
+        (None, hour, 1.0, "a"), (None, hour, None, "b"), (7, None, 3.0, "a"), (7, None, 3.0, "a"), (8, hour, 4.0, None))], SCHEMAS["hourly_records"])
+    landed(spark).unionByName(odd).repartition(29).write.parquet(f"{scratch_dir}/hourly_records.parquet")
+    parts = lambda: spark.read.parquet(f"{scratch_dir}/hourly_records.parquet").rdd.getNumPartitions()
+    usual, read = parts(), []
+    monkeypatch.setattr(silver, "write_table", lambda rows, path, by: read.append(parts()) or write_table(rows, path, by))
+    stored = silver.build_silver_air_quality(spark, scratch_dir, f"{scratch_dir}/silver")
+    assert read[0] > usual == parts()
+    assert stored.count() == 8 + 3
+    assert {(r["sensor_id"], r["value"], r["run_id"]) for r in stored.collect() if r["sensor_id"] not in (1, 2)} == {(None, None, "b"), (7, 3.0, "a"), (8, 4.0, None)}
+
+
 def test_a_large_table_is_read_in_more_tasks(spark, scratch_dir):
     spark.range(0, 64, 1, 64).write.parquet(f"{scratch_dir}/t")
     parts = lambda: spark.read.parquet(f"{scratch_dir}/t").rdd.getNumPartitions()
