@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from envlake.plans import air_gold, gold, health, statistics
-from envlake.sources.lake import read_table
+from envlake.operators import common
+from envlake.plans import air_gold, gold, health, silver, statistics
+from envlake.sources.lake import read_table, write_table
 from tests.conftest import data_dir
 
 
@@ -36,3 +37,18 @@ def test_publish_reads_back_every_row_and_column(spark):
     for r in gold.publish_gold(spark, d).collect():
         assert r.rows_read == counts[r.table_name], (r.table_name, r.format)
         assert r.column_count > 0
+
+
+def test_gold_refreshes_silver_from_small_parts_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(common, "RECORDS_A_TASK", 500)
+    parts = {}
+
+    def write(rows, path, *by):
+        parts[path.rsplit("/", 1)[1]] = spark.conf.get("spark.sql.files.minPartitionNum", None)
+        return write_table(rows, path, *by)
+
+    monkeypatch.setattr(silver, "write_table", write)
+    d = data_dir("sf0.001")
+    gold.build_gold_tables(spark, d)
+    assert int(parts["air_quality"]) == common.tasks_for(silver.Tables(spark, d).hourly_records)
+    assert parts["who"] is None  # small tables are read as before
